@@ -1,0 +1,17 @@
+"""Query jobs: functions of (SparkSession, folder of input tables) returning a DataFrame.
+
+Reference SQL for DuckDB sits beside the jobs as ``<query>.sql`` files: each
+states a query's result over views named after the input tables, and the
+tests compare the Spark job with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL, from the ``.sql`` files in this package."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
