@@ -21,9 +21,11 @@ A payment "counts" for an alert when its step is known and it arrived at most
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,10 @@ from ringwatch import schemas
 from ringwatch.functions.columns import event_hour_end, event_hour_start, nan_to_null
 from ringwatch.sources.pages import load_payment_pages
 
+# The per-group state functions run in Python workers. Shipping them by value
+# means workers need only pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Longest time a payment may arrive after its hour ends and still count for an alert.
 ALERT_LATENESS_HOURS = 72
 # How far the arrival order of rows may run behind loaded_at before a row is treated as late.
@@ -269,8 +275,10 @@ def fan_in_alerts(stream: DataFrame, accounts: DataFrame, threshold: int = 22) -
     of distinct senders, is unaffected by copies. The group times out at the
     step's closing time on the arrival clock and emits its count once.
     """
-    rows = counted_payments(stream, accounts).select("step", "nameDest", "nameOrig", "close_at", "loaded_at")
-    rows = rows.withWatermark("loaded_at", ARRIVAL_DISORDER)
+    # The arrival clock must see every arriving row, counted or not, so the
+    # watermark is set before the counting filter.
+    arrivals = stream.withWatermark("loaded_at", ARRIVAL_DISORDER)
+    rows = counted_payments(arrivals, accounts).select("step", "nameDest", "nameOrig", "close_at", "loaded_at")
     counts = rows.groupBy("step", "nameDest").applyInPandasWithState(
         _close_distinct_senders,
         "step int, account_id string, stepcounter long",
@@ -306,10 +314,10 @@ def hourly_volume_on_time(stream: DataFrame, on_time_hours: int = 24, parts: int
     whole cents, exactly.
     """
     rows = (
-        stream.where(F.col("step") >= 1)
+        stream.withWatermark("loaded_at", ARRIVAL_DISORDER)
+        .where(F.col("step") >= 1)
         .withColumn("close_at", event_hour_end("step") + F.expr(f"INTERVAL {on_time_hours} HOURS"))
         .where(F.col("loaded_at") <= F.col("close_at"))
-        .withWatermark("loaded_at", ARRIVAL_DISORDER)
         .dropDuplicatesWithinWatermark(["tx_id"])
         .select(
             "step",
