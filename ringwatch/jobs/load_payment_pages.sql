@@ -1,8 +1,8 @@
 WITH pc AS (
-  SELECT cursor, min(extracted_at) AS extracted_at, any_value(nameOrig) AS nameOrig, any_value(nameDest) AS nameDest,
-         any_value(step) AS step, any_value(type) AS type, any_value(amount) AS amount,
-         any_value(oldbalanceOrg) AS oldbalanceOrg, any_value(newbalanceOrig) AS newbalanceOrig, any_value(oldbalanceDest) AS oldbalanceDest, any_value(newbalanceDest) AS newbalanceDest, count(*) AS copies
-  FROM payment_pages GROUP BY cursor
+  SELECT cursor, extracted_at, nameOrig, nameDest, step, type, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest,
+         count(*) OVER (PARTITION BY cursor) AS copies
+  FROM payment_pages
+  QUALIFY row_number() OVER (PARTITION BY cursor ORDER BY extracted_at) = 1
 ),
 typed AS (
   SELECT cursor, extracted_at, COALESCE(nameOrig, '') AS nameOrig, COALESCE(nameDest, '') AS nameDest,

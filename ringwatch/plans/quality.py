@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.config import KNOWN_TYPES, START_DATE
 from ringwatch.functions.columns import event_hour_end, hours_between, parse_int_text, parse_number_text, step_hour_ntz
-from ringwatch.sources.pages import BALANCES, TEXT_COLUMNS
+from ringwatch.sources.pages import BALANCES, distinct_cursors
 
 PAYMENT_PROBLEMS = (
     "repeated_row",
@@ -87,9 +87,7 @@ def validate_payments(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def validate_payment_pages(pages: DataFrame, accounts: DataFrame) -> DataFrame:
     """Raw extract rows counted by data problem, nine rows, before defaults hide bad values."""
-    per_cursor = pages.groupBy("cursor").agg(
-        F.count(F.lit(1)).alias("copies"), *[F.any_value(c).alias(c) for c in TEXT_COLUMNS]
-    )
+    per_cursor = distinct_cursors(pages, with_copies=True)
     marked = per_cursor.join(_known(accounts, "nameOrig", "orig_known"), "nameOrig", "left").join(
         _known(accounts, "nameDest", "dest_known"), "nameDest", "left"
     )

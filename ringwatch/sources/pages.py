@@ -18,14 +18,20 @@ BALANCES = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest
 TYPED_COLUMNS = ("cursor", "extracted_at", "nameOrig", "nameDest", "step", "type", "amount", *BALANCES)
 
 
-def distinct_cursors(pages: DataFrame) -> DataFrame:
-    """One raw row per cursor with its earliest extraction time.
+def distinct_cursors(pages: DataFrame, with_copies: bool = False) -> DataFrame:
+    """One raw row per cursor: the values of its earliest extraction.
 
-    Rows sharing a cursor carry the same values, so any copy's values will do.
+    A re-extracted page should repeat its values, but nothing guarantees it, so
+    the earliest extraction wins; rows sharing cursor and extraction time are
+    exact copies, which makes the choice deterministic. ``with_copies`` adds
+    the number of raw rows seen for the cursor.
     """
-    return pages.groupBy("cursor").agg(
-        F.min("extracted_at").alias("extracted_at"), *[F.any_value(c).alias(c) for c in TEXT_COLUMNS]
-    )
+    first = F.min_by(F.struct(*TEXT_COLUMNS), "extracted_at")
+    aggs = [F.min("extracted_at").alias("extracted_at"), first.alias("v")]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    out = pages.groupBy("cursor").agg(*aggs)
+    return out.select("cursor", "extracted_at", *[F.col(f"v.{c}").alias(c) for c in TEXT_COLUMNS], *(["copies"] if with_copies else []))
 
 
 def type_pages(raw: DataFrame) -> DataFrame:
