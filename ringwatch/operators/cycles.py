@@ -4,20 +4,25 @@ An account lies on a closed chain of at most L payments exactly when it lies
 on a directed cycle of at most L distinct accounts: the shortest closed walk
 through an account never repeats another account.
 
-Search from every account at once would pair each start with everything it
-reaches, and one busy hub makes that quadratic. The search is split:
+Searching from every account at once pairs each start with everything it
+reaches, and one busy hub makes that quadratic. The search is arranged so that
+work stops as early as the answer is known:
 
+* Self-payments settle their accounts at once, and accounts with nothing in
+  or nothing out are trimmed away for a few rounds.
 * Accounts with more distinct counterparties than ``hub_degree`` are hubs.
-  Each hub is searched from on its own: forward and backward distances from
-  the hub, and any account whose two distances add up to at most L is on a
-  cycle through the hub. Rows: hubs x reachable accounts.
+  Each hub is searched from on its own, forward and backward; an account
+  whose two distances add up to at most L is on a cycle through the hub, and
+  so is settled. Rows: hubs x reachable accounts.
 * Cycles that avoid every hub live in the graph with hubs removed, where each
-  account has few counterparties. There a bidirectional search meets in the
-  middle: L/2 steps forward, L/2 backward, joined on (start, meeting account).
-
-Before either, accounts that cannot be on any cycle (nothing in, or nothing
-out) are trimmed away for a few rounds. Every step is a DataFrame join with
-an anti-join against the pairs already seen, checkpointed between levels.
+  account has few counterparties. A breadth-first search runs from every
+  unsettled account for L/2 steps and drops a start the moment its search
+  comes back to it, so the many accounts on short cycles stop early.
+* Starts still open after L/2 steps meet a backward search of L/2 steps from
+  the same starts, joined on (start, meeting account).
+
+Every step is a DataFrame join, an anti-join against pairs already seen and a
+checkpoint between levels.
 """
 
 from __future__ import annotations
@@ -32,10 +37,11 @@ def _edges(graph: DataFrame) -> DataFrame:
     return graph.select(F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst")).distinct()
 
 
-def _trim(edges: DataFrame, rounds: int) -> DataFrame:
-    """Drop edges touching accounts with no incoming or no outgoing edge, repeatedly."""
+def _trim(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Drop edges touching accounts with no incoming or no outgoing edge, until nothing changes."""
     e = edges
-    for _ in range(rounds):
+    n = None
+    for _ in range(max_rounds):
         has_out = e.select(F.col("src").alias("node")).distinct()
         has_in = e.select(F.col("dst").alias("node")).distinct()
         both = has_out.join(has_in, "node", "left_semi")
@@ -43,43 +49,68 @@ def _trim(edges: DataFrame, rounds: int) -> DataFrame:
             both.withColumnRenamed("node", "dst"), "dst", "left_semi"
         )
         e = materialize(e.select("src", "dst"))
+        m = e.count()
+        if m == n:
+            break
+        n = m
     return e
 
 
-def _reach(edges: DataFrame, starts: DataFrame, depth: int) -> DataFrame:
-    """Shortest distances 1..depth from each start: rows (root, node, d).
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Edges tagged ``way``: 1 along the payment, -1 against it, for searching both ways at once."""
+    fwd = edges.select("src", "dst", F.lit(1).alias("way"))
+    bwd = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(-1).alias("way"))
+    return fwd.unionByName(bwd)
 
-    ``starts`` has one column ``root``. Level by level: step along edges, keep
-    first visits only (anti-join against every pair seen), checkpoint.
-    """
-    seen = starts.select("root", F.col("root").alias("node"), F.lit(0).alias("d"))
-    frontier = seen
-    found = []
-    for d in range(1, depth + 1):
-        step = (
-            frontier.select("root", F.col("node").alias("src"))
-            .join(edges, "src")
-            .select("root", F.col("dst").alias("node"))
-            .distinct()
-            .join(seen.select("root", "node"), ["root", "node"], "left_anti")
-            .withColumn("d", F.lit(d))
-        )
-        frontier = materialize(step)
-        found.append(frontier)
-        seen = materialize(seen.unionByName(frontier))
-    out = found[0]
-    for f in found[1:]:
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def _reverse(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-
+def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool) -> tuple[DataFrame, DataFrame]:
+    """Breadth-first search from every (root, way): shortest distances 1..depth.
 
-def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 4) -> DataFrame:
+    ``edges`` carries a ``way`` column and ``roots`` has ``root`` and ``way``,
+    so forward and backward searches share every job. Returns ``(reached,
+    closed)``: rows (root, way, node, d) for nodes first reached at distance d,
+    and the (root, way) pairs whose search came back to its root. With
+    ``stop_on_return`` such a search is not expanded further. Each level is
+    one join, anti-joins against earlier levels, and one stage table.
+    """
+    keys = ["root", "way"]
+    frontier = roots.select("root", "way", F.col("root").alias("node"))
+    levels: list[DataFrame] = []
+    closed: list[DataFrame] = []
+    done = None
+    for d in range(1, depth + 1):
+        step = (
+            frontier.select("root", "way", F.col("node").alias("src"))
+            .join(edges, ["src", "way"])
+            .select("root", "way", F.col("dst").alias("node"))
+            .distinct()
+        )
+        if done is not None:
+            step = step.join(done, keys, "left_anti")
+        for seen in levels:
+            step = step.join(seen.select("root", "way", "node"), ["root", "way", "node"], "left_anti")
+        level = materialize(step.withColumn("d", F.lit(d)))
+        back = level.where(F.col("node") == F.col("root")).select(*keys)
+        closed.append(back)
+        reached = level.where(F.col("node") != F.col("root"))
+        levels.append(reached)
+        if stop_on_return:
+            done = back if done is None else done.unionByName(back)
+            frontier = reached.join(back, keys, "left_anti")
+        else:
+            frontier = reached
+    return _union(levels), _union(closed).distinct()
+
+
+def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 8) -> DataFrame:
     """Accounts on a closed chain of 1 to ``max_len`` payments (steps and amounts ignored)."""
-    spark = graph.sparkSession
     all_edges = _edges(graph)
     self_loops = all_edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("account_id"))
     if max_len < 2:
@@ -89,51 +120,51 @@ def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
     in_deg = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n"))
     hubs = materialize(
-        out_deg.where(F.col("n") > hub_degree).select("node").union(in_deg.where(F.col("n") > hub_degree).select("node")).distinct()
+        out_deg.where(F.col("n") > hub_degree)
+        .select("node")
+        .union(in_deg.where(F.col("n") > hub_degree).select("node"))
+        .distinct()
     )
-    found = [self_loops]
+    settled = [self_loops]
 
     if hubs.count() > 0:
-        starts = hubs.select(F.col("node").alias("root"))
-        fwd = _reach(edges, starts, max_len - 1)
-        bwd = _reach(_reverse(edges), starts, max_len - 1)
+        starts = hubs.select(F.col("node").alias("root"), F.explode(F.array(F.lit(1), F.lit(-1))).alias("way"))
+        reached, closed = _search(_both_ways(edges), starts, max_len - 1, stop_on_return=False)
+        fwd = reached.where(F.col("way") == 1).select("root", "node", F.col("d").alias("df"))
+        bwd = reached.where(F.col("way") == -1).select("root", "node", F.col("d").alias("db"))
         through_hub = (
-            fwd.withColumnRenamed("d", "df")
-            .join(bwd.withColumnRenamed("d", "db"), ["root", "node"])
-            .where(F.col("df") + F.col("db") <= max_len)
-            .select(F.col("node").alias("account_id"))
+            fwd.join(bwd, ["root", "node"]).where(F.col("df") + F.col("db") <= max_len).select(F.col("node").alias("account_id"))
         )
-        # A hub closes its own cycle when an account it reaches pays it back.
-        hub_closes = (
-            fwd.where(F.col("d") <= max_len - 1)
-            .select("root", F.col("node").alias("src"))
-            .join(edges, "src")
-            .where(F.col("dst") == F.col("root"))
-            .select(F.col("root").alias("account_id"))
-        )
-        found += [through_hub, hub_closes]
-        hub_ids = hubs.select(F.col("node"))
-        edges = edges.join(hub_ids.withColumnRenamed("node", "src"), "src", "left_anti").join(
-            hub_ids.withColumnRenamed("node", "dst"), "dst", "left_anti"
+        hub_closes = closed.where(F.col("way") == 1).select(F.col("root").alias("account_id"))
+        settled += [through_hub, hub_closes]
+        hub_ids = hubs.select("node")
+        edges = materialize(
+            edges.join(hub_ids.withColumnRenamed("node", "src"), "src", "left_anti").join(
+                hub_ids.withColumnRenamed("node", "dst"), "dst", "left_anti"
+            )
         )
 
+    known = _union(settled).distinct()
+    roots = edges.select(F.col("src").alias("root")).distinct().join(
+        known.withColumnRenamed("account_id", "root"), "root", "left_anti"
+    )
     half_f = (max_len + 1) // 2
     half_b = max_len - half_f
-    starts = edges.select(F.col("src").alias("root")).distinct()
-    fwd = _reach(edges, starts, half_f)
-    bwd = _reach(_reverse(edges), starts, half_b)
+    both = _both_ways(edges)
+    fwd, closed = _search(both, roots.withColumn("way", F.lit(1)), half_f, stop_on_return=True)
+    settled.append(closed.select(F.col("root").alias("account_id")))
+
+    open_roots = materialize(roots.join(closed.select("root"), "root", "left_anti"))
+    bwd, _ = _search(both, open_roots.withColumn("way", F.lit(-1)), half_b, stop_on_return=True)
     meet = (
-        fwd.withColumnRenamed("d", "df")
-        .join(bwd.withColumnRenamed("d", "db"), ["root", "node"])
+        fwd.join(open_roots, "root", "left_semi")
+        .select("root", "node", F.col("d").alias("df"))
+        .join(bwd.select("root", "node", F.col("d").alias("db")), ["root", "node"])
         .where(F.col("df") + F.col("db") <= max_len)
         .select(F.col("root").alias("account_id"))
     )
-    found.append(meet)
-    out = found[0]
-    for f in found[1:]:
-        out = out.union(f)
-    del spark
-    return out.distinct()
+    settled.append(meet)
+    return _union(settled).distinct()
 
 
 def cycle_paths(graph: DataFrame, cycle_accounts: DataFrame, max_len: int = 8, limit: int = 25) -> DataFrame:

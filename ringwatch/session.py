@@ -39,13 +39,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and cut its lineage, for results read many times.
 
-    Uses a reliable checkpoint in the session's checkpoint folder, which survives
-    lost executors. Without a checkpoint folder it falls back to a disk-backed
-    persist, which Spark recomputes from lineage if an executor is lost.
+    The rows are written as a Parquet table in the session's checkpoint folder
+    and read back, so later stages start from files that survive lost
+    executors. One job computes and writes the rows; a reliable ``checkpoint()``
+    would compute them twice unless they were also cached. Without a
+    checkpoint folder it falls back to a disk-backed persist, which Spark
+    recomputes from lineage if an executor is lost.
     """
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    log.warning("no checkpoint folder set; persisting instead of checkpointing")
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is not None:
+        path = scratch_path(spark, "stage")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    log.warning("no checkpoint folder set; persisting instead of writing a stage table")
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
