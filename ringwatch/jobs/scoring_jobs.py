@@ -10,7 +10,7 @@ from ringwatch.plans import measures, reports, scoring, star
 from ringwatch.plans.run import PaymentRun
 from ringwatch.session import materialize, scratch_path
 from ringwatch.sources import parquet
-from ringwatch.sources.pages import load_payment_pages
+from ringwatch.sources import pages as page_source
 
 
 def score_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def rescore_after_new_payments(spark: SparkSession, root: str) -> DataFrame:
     one answer equal to a full recomputation whichever accounts changed.
     """
     run = PaymentRun.open(spark, root)
-    typed = load_payment_pages(run.pages)
+    typed = page_source.load_payment_pages(run.pages)
     ids = run.accounts.select("id")
     new = (
         typed.join(ids.withColumnRenamed("id", "nameOrig"), "nameOrig", "left_semi")

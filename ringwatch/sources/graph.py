@@ -15,12 +15,15 @@ from ringwatch.functions.columns import nan_to_null
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
-    """One row per tx_id. Repeated deliveries are exact copies, so any copy will do.
+    """One row per tx_id. Repeated deliveries are exact copies of the whole row.
 
-    Nothing else is cleaned. The shuffle is on tx_id, which is unique per payment
-    and therefore evenly spread however skewed the accounts are.
+    Nothing else is cleaned. Because copies are identical, removing identical
+    rows is the same as keeping one row per tx_id, and it runs as a hash
+    aggregation on the row instead of a sort-based one; grouping treats nulls
+    and NaNs as equal, as copies need. The shuffle hashes the whole row, so it
+    is evenly spread however skewed the accounts are.
     """
-    return payments.dropDuplicates(["tx_id"])
+    return payments.distinct()
 
 
 def account_nodes(accounts: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def scan_transactions(payments: DataFrame, accounts: DataFrame | None = None) ->
     the id list when its measured size is small and otherwise shuffle-joins it,
     with adaptive execution splitting the partitions of hot accounts.
     """
-    g = dedupe_payments(payments).select(
+    g = dedupe_payments(payments.select(*EDGE_COLUMNS)).select(
         "tx_id",
         "nameOrig",
         "nameDest",

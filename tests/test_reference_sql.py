@@ -14,8 +14,9 @@ SQL = reference_sql()
 
 def job(name: str):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        f = getattr(m, name, None)
+        if f is not None and f.__module__ == m.__name__:
+            return f
     raise KeyError(name)
 
 
