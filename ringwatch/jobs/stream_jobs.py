@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringwatch.plans.run import PaymentRun
 from ringwatch.session import scratch_path
 from ringwatch.sources import tables
+from ringwatch.streaming import closing
 from ringwatch.streaming import payments as streams
 
 
@@ -46,8 +47,13 @@ def _run(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def stream_fan_in_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Fan-in alerts raised once each step has closed."""
-    alerts = streams.fan_in_alerts(streams.payment_stream(spark, root), tables.read_accounts(spark, root))
-    return _run(spark, "fan_in_alerts", alerts)
+    state, checkpoint = _folders(spark, "fan_in_alerts")
+    accounts = tables.read_accounts(spark, root)
+    q = closing.start(
+        streams.payment_stream(spark, root), lambda df, i: closing.fan_in_batch(df, i, accounts, state), checkpoint
+    )
+    q.awaitTermination()
+    return closing.read_fan_in_alerts(spark, state)
 
 
 def stream_drain_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -64,9 +70,12 @@ def stream_transfer_cashout_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per step: on-time payments and amount, closed a day after the hour, and late rows apart."""
-    on_time = _run(spark, "hourly_on_time", streams.hourly_volume_on_time(streams.payment_stream(spark, root)))
-    late = _run(spark, "hourly_late", streams.hourly_volume_late(streams.payment_stream(spark, root)))
-    return streams.hourly_volume_table(on_time, late)
+    state, checkpoint = _folders(spark, "hourly_volume")
+    q = closing.start(
+        streams.payment_stream(spark, root), lambda df, i: closing.hourly_volume_batch(df, i, state), checkpoint
+    )
+    q.awaitTermination()
+    return closing.read_hourly_volume(spark, state)
 
 
 def stream_high_risk_payments(spark: SparkSession, root: str) -> DataFrame:

@@ -6,14 +6,12 @@ Two kinds of jobs live here:
   and merged against what the table already holds (``foreachBatch``), so a
   replayed batch after a restart, or a copy arriving days later, is never
   written twice. Progress is kept in the stream's checkpoint.
-* Alert jobs are stateful. Pair rules (drain, transfer then cash-out) are
-  stream-stream joins keyed by (account, hour), emitted as soon as both
-  payments have arrived; their state is bounded by an event-time watermark.
-  Per-hour rules (fan-in, hourly volume) must emit once, when an hour is
-  closed, and an hour closes on the arrival clock: no payment of step s can
-  still count after ``end of hour s + lateness``. They keep a small state per
-  group and a timeout at that closing time, with the watermark on
-  ``loaded_at``.
+* Pair alerts (drain, transfer then cash-out) are stream-stream joins keyed
+  by (account, hour), emitted as soon as both payments have arrived; their
+  state is bounded by an event-time watermark. High-risk payments are a
+  stream-static join with the latest scores.
+* Per-hour reports that must emit once, when an hour closes (fan-in alerts,
+  hourly volume), live in ``ringwatch.streaming.closing``.
 
 A payment "counts" for an alert when its step is known and it arrived at most
 ``lateness`` after its hour ended; later rows are left out, or counted apart.
@@ -21,25 +19,15 @@ A payment "counts" for an alert when its step is known and it arrived at most
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ringwatch import schemas
 from ringwatch.functions.columns import event_hour_end, event_hour_start, nan_to_null
 from ringwatch.sources.pages import load_payment_pages
 
-# The per-group state functions run in Python workers. Shipping them by value
-# means workers need only pandas, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Longest time a payment may arrive after its hour ends and still count for an alert.
 ALERT_LATENESS_HOURS = 72
 # How far the arrival order of rows may run behind loaded_at before a row is treated as late.
@@ -249,114 +237,6 @@ def transfer_cashout_alerts(stream: DataFrame, accounts: DataFrame, max_gap: int
     )
 
 
-def _close_distinct_senders(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per (step, recipient): collect distinct senders until the step closes, then emit once."""
-    if state.hasTimedOut:
-        senders, _ = state.get
-        state.remove()
-        yield pd.DataFrame({"step": [key[0]], "account_id": [key[1]], "stepcounter": [len(senders)]})
-        return
-    senders, close_ms = state.get if state.exists else ([], None)
-    seen = set(senders)
-    for pdf in batches:
-        seen.update(pdf["nameOrig"].tolist())
-        if close_ms is None:
-            close_ms = int(pdf["close_at"].iloc[0].value // 1_000_000)
-    state.update((sorted(seen), close_ms))
-    state.setTimeoutTimestamp(close_ms)
-
-
-def fan_in_alerts(stream: DataFrame, accounts: DataFrame, threshold: int = 22) -> DataFrame:
-    """Recipients with more than ``threshold`` distinct senders in one step, emitted once the step closes.
-
-    A repeated delivery repeats its sender, so the state of a group, its set
-    of distinct senders, is unaffected by copies. The group times out at the
-    step's closing time on the arrival clock and emits its count once.
-    """
-    # The arrival clock must see every arriving row, counted or not, so the
-    # watermark is set before the counting filter.
-    arrivals = stream.withWatermark("loaded_at", ARRIVAL_DISORDER)
-    rows = counted_payments(arrivals, accounts).select("step", "nameDest", "nameOrig", "close_at", "loaded_at")
-    counts = rows.groupBy("step", "nameDest").applyInPandasWithState(
-        _close_distinct_senders,
-        "step int, account_id string, stepcounter long",
-        "senders array<string>, close_ms long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return counts.where(F.col("stepcounter") > threshold)
-
-
-def _close_hour_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (step, part): on-time count and amount in cents until the step closes, then emit once."""
-    if state.hasTimedOut:
-        n, cents, _ = state.get
-        state.remove()
-        yield pd.DataFrame({"step": [key[0]], "tx_count": [n], "cents": [cents]})
-        return
-    n, cents, close_ms = state.get if state.exists else (0, 0, None)
-    for pdf in batches:
-        n += len(pdf)
-        cents += int(pdf["cents"].fillna(0).sum())
-        if close_ms is None:
-            close_ms = int(pdf["close_at"].iloc[0].value // 1_000_000)
-    state.update((n, cents, close_ms))
-    state.setTimeoutTimestamp(close_ms)
-
-
-def hourly_volume_on_time(stream: DataFrame, on_time_hours: int = 24, parts: int = 16) -> DataFrame:
-    """On-time payment count and amount per step, one row per (step, part) when the step closes.
-
-    Each step is split into ``parts`` groups by tx_id hash so one busy hour is
-    not a single group; the parts are summed when read. Amounts are summed as
-    whole cents, exactly.
-    """
-    rows = (
-        stream.withWatermark("loaded_at", ARRIVAL_DISORDER)
-        .where(F.col("step") >= 1)
-        .withColumn("close_at", event_hour_end("step") + F.expr(f"INTERVAL {on_time_hours} HOURS"))
-        .where(F.col("loaded_at") <= F.col("close_at"))
-        .dropDuplicatesWithinWatermark(["tx_id"])
-        .select(
-            "step",
-            F.pmod(F.xxhash64("tx_id"), F.lit(parts)).alias("part"),
-            F.round(nan_to_null("amount") * 100).cast("long").alias("cents"),
-            "close_at",
-            "loaded_at",
-        )
-    )
-    return rows.groupBy("step", "part").applyInPandasWithState(
-        _close_hour_totals,
-        "step int, tx_count long, cents long",
-        "n long, cents long, close_ms long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def hourly_volume_late(stream: DataFrame, on_time_hours: int = 24) -> DataFrame:
-    """Rows that arrive after their step closed, kept apart instead of dropped (tx_id, step)."""
-    return (
-        stream.where(F.col("step") >= 1)
-        .where(F.col("loaded_at") > event_hour_end("step") + F.expr(f"INTERVAL {on_time_hours} HOURS"))
-        .select("tx_id", "step")
-    )
-
-
-def hourly_volume_table(on_time: DataFrame, late: DataFrame) -> DataFrame:
-    """Combine closed on-time totals and late rows into one row per step."""
-    totals = on_time.groupBy("step").agg(F.sum("tx_count").alias("tx_count"), F.sum("cents").alias("cents"))
-    late_counts = late.dropDuplicates(["tx_id"]).groupBy("step").agg(F.count(F.lit(1)).alias("late_rows"))
-    return totals.join(late_counts, "step", "full").select(
-        "step",
-        F.coalesce(F.col("tx_count"), F.lit(0)).cast("long").alias("tx_count"),
-        (F.coalesce(F.col("cents"), F.lit(0)).cast("decimal(38,0)") / 100).cast("double").alias("total_amount"),
-        F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
-    )
-
-
 def high_risk_payments(stream: DataFrame, dim_account: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Arriving payments whose sender scores above ``threshold`` in the latest scores, once per tx_id."""
     risky = dim_account.where(F.col("risk_score") > threshold).select(

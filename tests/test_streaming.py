@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringwatch.sources import tables
 from ringwatch.sources.graph import dedupe_payments
 from ringwatch.sources.pages import load_payment_pages
+from ringwatch.streaming import closing
 from ringwatch.streaming import payments as streams
 
 
@@ -71,10 +72,14 @@ def test_fan_in_alerts_over_batches(spark, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
     _split(f"{root}/payments.parquet", src, "payments", 3)
-    alerts = streams.fan_in_alerts(streams.payment_stream(spark, src), tables.read_accounts(spark, root))
-    out, ck = os.path.join(scratch, "alerts"), os.path.join(scratch, "ck")
-    streams.run_to_table(alerts, out, ck)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    accounts = tables.read_accounts(spark, root)
+    state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+
+    def handler(df, batch_id):
+        closing.fan_in_batch(df, batch_id, accounts, state)
+
+    closing.start(streams.payment_stream(spark, src), handler, ck).awaitTermination()
+    got = sorted(tuple(r) for r in closing.read_fan_in_alerts(spark, state).collect())
     p = tables.read_payments(spark, root)
     ids = tables.read_accounts(spark, root).select("id")
     end = F.timestamp_seconds(F.lit(1772323200) + (F.col("step") + 72) * 3600)
@@ -89,3 +94,26 @@ def test_fan_in_alerts_over_batches(spark, scratch):
         .where("stepcounter > 22")
     )
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_hourly_volume_over_batches_and_restart(spark, scratch):
+    from compare import duckdb_rows
+
+    from ringwatch.jobs import reference_sql
+
+    root = data_dir("sf0.01")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+
+    def handler(df, batch_id):
+        closing.hourly_volume_batch(df, batch_id, state)
+
+    # Half the files arrive, the stream stops; the rest arrive and it resumes.
+    _split(f"{root}/payments.parquet", src, "payments", 4, only={0, 1})
+    closing.start(streams.payment_stream(spark, src), handler, ck).awaitTermination()
+    _split(f"{root}/payments.parquet", src, "payments", 4, only={2, 3})
+    closing.start(streams.payment_stream(spark, src), handler, ck).awaitTermination()
+    got = [tuple(r) for r in closing.read_hourly_volume(spark, state).collect()]
+    _, want = duckdb_rows(root, reference_sql()["stream_hourly_volume"])
+    assert same_rows(got, want)
