@@ -83,14 +83,12 @@ def assign_communities(spark: SparkSession, root: str) -> DataFrame:
 def cycle_paths(spark: SparkSession, root: str) -> DataFrame:
     """The first 25 closed payment paths of 1 to 8 payments, by length then payment ids."""
     run = PaymentRun.open(spark, root)
-    on_cycle = cycles.cycles_flag(run.graph, run.config.cycle_max_len, run.config.cycle_hub_degree)
-    return cycles.cycle_paths(run.graph, on_cycle, run.config.cycle_max_len, 25)
+    return cycles.cycle_paths(run.graph, run.signal("cycles_flag"), run.config.cycle_max_len, 25)
 
 
 def cycles_flag(spark: SparkSession, root: str) -> DataFrame:
     """Accounts on a closed chain of 1 to 8 payments."""
-    run = PaymentRun.open(spark, root)
-    return cycles.cycles_flag(run.graph, run.config.cycle_max_len, run.config.cycle_hub_degree)
+    return PaymentRun.open(spark, root).signal("cycles_flag")
 
 
 def fan_out_flag(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,7 @@ def fan_in_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def fan_in_flag(spark: SparkSession, root: str) -> DataFrame:
     """Accounts paid by more than 22 distinct senders within one step."""
-    run = PaymentRun.open(spark, root)
-    return fan.fan_in_flag(run.graph, run.config.fan_in_threshold)
+    return PaymentRun.open(spark, root).signal("fan_in_flag")
 
 
 def approx_fan_in_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -57,6 +56,8 @@ def fan_out_ranking(spark: SparkSession, root: str) -> DataFrame:
 def drain_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts that received money and within two steps paid out leaving under a tenth of it."""
     run = PaymentRun.open(spark, root)
+    if run.config.drain_scope == "middle":
+        return run.signal("drain_flag")
     return chains.drain_accounts(run.graph, run.config.drain_max_gap, run.config.drain_residual)
 
 
@@ -81,8 +82,7 @@ def transfer_cashout_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def transfer_cashout_flag(spark: SparkSession, root: str) -> DataFrame:
     """Every account of a transfer-then-cash-out pair."""
-    run = PaymentRun.open(spark, root)
-    return chains.transfer_cashout_flag(run.graph, run.config.cashout_max_gap, run.config.cashout_tolerance)
+    return PaymentRun.open(spark, root).signal("transfer_cashout_flag")
 
 
 def community_outflow_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -102,16 +102,7 @@ def community_flow_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def dense_community_flag(spark: SparkSession, root: str) -> DataFrame:
     """Every account of a dense community."""
-    run = PaymentRun.open(spark, root)
-    c = run.config
-    return communities.dense_community_flag(
-        run.graph,
-        run.accounts,
-        min_ratio=c.dense_min_ratio,
-        min_members=c.dense_min_members,
-        max_members=c.dense_max_members,
-        scale=c.money_scale,
-    )
+    return PaymentRun.open(spark, root).signal("dense_community_flag")
 
 
 def _seed_ids(run: PaymentRun) -> DataFrame:
@@ -151,4 +142,4 @@ def ringtoring_flag(spark: SparkSession, root: str) -> DataFrame:
 def apply_flags(spark: SparkSession, root: str) -> DataFrame:
     """Reset accounts with the five first-pass signals written on (fan-out stays off)."""
     run = PaymentRun.open(spark, root)
-    return first_pass(run.graph, run.accounts, run.config)
+    return first_pass(run.graph, run.accounts, run.config, run.signals)

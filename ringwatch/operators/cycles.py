@@ -37,11 +37,13 @@ def _edges(graph: DataFrame) -> DataFrame:
     return graph.select(F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst")).distinct()
 
 
-def _trim(edges: DataFrame, max_rounds: int) -> DataFrame:
-    """Drop edges touching accounts with no incoming or no outgoing edge, until nothing changes."""
+def _trim(edges: DataFrame, rounds: int) -> DataFrame:
+    """Drop edges touching accounts with no incoming or no outgoing edge, a few times over.
+
+    Trimming only saves work; whatever it leaves, the searches stay exact.
+    """
     e = edges
-    n = None
-    for _ in range(max_rounds):
+    for _ in range(rounds):
         has_out = e.select(F.col("src").alias("node")).distinct()
         has_in = e.select(F.col("dst").alias("node")).distinct()
         both = has_out.join(has_in, "node", "left_semi")
@@ -49,10 +51,6 @@ def _trim(edges: DataFrame, max_rounds: int) -> DataFrame:
             both.withColumnRenamed("node", "dst"), "dst", "left_semi"
         )
         e = materialize(e.select("src", "dst"))
-        m = e.count()
-        if m == n:
-            break
-        n = m
     return e
 
 
@@ -94,8 +92,9 @@ def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool
         )
         if done is not None:
             step = step.join(done, keys, "left_anti")
-        for seen in levels:
-            step = step.join(seen.select("root", "way", "node"), ["root", "way", "node"], "left_anti")
+        if levels:
+            seen = _union([lv.select("root", "way", "node") for lv in levels])
+            step = step.join(seen, ["root", "way", "node"], "left_anti")
         level = materialize(step.withColumn("d", F.lit(d)))
         back = level.where(F.col("node") == F.col("root")).select(*keys)
         closed.append(back)
@@ -109,7 +108,7 @@ def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool
     return _union(levels), _union(closed).distinct()
 
 
-def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 8) -> DataFrame:
+def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 2) -> DataFrame:
     """Accounts on a closed chain of 1 to ``max_len`` payments (steps and amounts ignored)."""
     all_edges = _edges(graph)
     self_loops = all_edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("account_id"))
@@ -167,35 +166,28 @@ def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_
     return _union(settled).distinct()
 
 
-def cycle_paths(graph: DataFrame, cycle_accounts: DataFrame, max_len: int = 8, limit: int = 25) -> DataFrame:
-    """The first ``limit`` closed payment paths in order of length, then payment ids.
+def _closed_paths(payments: DataFrame, edges: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """Closed paths of exactly ``length`` payments whose first payment is one of ``firsts``.
 
-    A path is 1 to ``max_len`` distinct payments, each paying the next one's
-    sender, the last paying the first one's sender; every rotation is its own
-    path. Only payments between accounts that lie on some short cycle can be
-    on one, so the search runs on those. Lengths are taken in order and the
-    search stops as soon as ``limit`` paths are found.
+    Open paths are extended one payment at a time and kept only while their
+    current account can still get back to the start in the payments left:
+    a backward search from the start accounts gives that distance, so paths
+    that cannot close are dropped as soon as they stray.
     """
-    p = (
-        graph.select("tx_id", F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst"))
-        .join(cycle_accounts.withColumnRenamed("account_id", "src"), "src", "left_semi")
-        .join(cycle_accounts.withColumnRenamed("account_id", "dst"), "dst", "left_semi")
-    )
-    p = materialize(p)
-    schema = "account_id string, length int, tx_ids array<bigint>, accounts array<string>"
-    results = []
-    need = limit
-    # Open paths: start account, current account, payments so far, accounts so far.
-    paths = p.select(
+    paths = firsts.select(
         F.col("src").alias("start"),
         F.col("dst").alias("cur"),
         F.array("tx_id").alias("tx_ids"),
         F.array("src", "dst").alias("accounts"),
     )
-    for k in range(1, max_len + 1):
-        if k > 1:
-            paths = materialize(
-                paths.join(p.select(F.col("src").alias("cur"), "tx_id", "dst"), "cur")
+    if length > 1:
+        roots = firsts.select(F.col("src").alias("root"), F.lit(-1).alias("way")).distinct()
+        back, _ = _search(edges, roots, length - 1, stop_on_return=False)
+        back = back.select(F.col("root").alias("start"), F.col("node").alias("cur"), "d")
+    for j in range(1, length + 1):
+        if j > 1:
+            paths = (
+                paths.join(payments.select(F.col("src").alias("cur"), "tx_id", "dst"), "cur")
                 .where(~F.array_contains("tx_ids", F.col("tx_id")))
                 .select(
                     "start",
@@ -204,19 +196,59 @@ def cycle_paths(graph: DataFrame, cycle_accounts: DataFrame, max_len: int = 8, l
                     F.array_append("accounts", F.col("dst")).alias("accounts"),
                 )
             )
-        closed = paths.where(F.col("cur") == F.col("start")).select(
-            F.col("start").alias("account_id"), F.lit(k).alias("length"), "tx_ids", "accounts"
-        )
-        top = materialize(closed.orderBy("tx_ids").limit(need))
-        got = top.count()
-        if got:
-            results.append(top)
-            need -= got
+        left = length - j
+        if left == 0:
+            paths = paths.where(F.col("cur") == F.col("start"))
+        else:
+            near = back.where(F.col("d") <= left).select("start", "cur")
+            home = paths.where(F.col("cur") == F.col("start"))
+            paths = home.unionByName(paths.join(near, ["start", "cur"], "left_semi"))
+        paths = materialize(paths)
+    return paths.select(F.col("start").alias("account_id"), F.lit(length).alias("length"), "tx_ids", "accounts")
+
+
+def cycle_paths(
+    graph: DataFrame, cycle_accounts: DataFrame, max_len: int = 8, limit: int = 25, first_batch: int = 256
+) -> DataFrame:
+    """The first ``limit`` closed payment paths in order of length, then payment ids.
+
+    A path is 1 to ``max_len`` distinct payments, each paying the next one's
+    sender, the last paying the first one's sender; accounts may repeat and
+    every rotation is its own path. Only payments between accounts on some
+    short cycle can be on one, so the search runs on those.
+
+    Paths compare by their payment ids element by element, so for one length
+    every path starting with a smaller payment id comes first. Lengths are
+    taken in order, and within a length the first payments are taken in
+    ascending id batches (growing fourfold); a batch's paths all precede the
+    next batch's, so the search stops as soon as ``limit`` paths are in hand.
+    """
+    spark = graph.sparkSession
+    p = materialize(
+        graph.select("tx_id", F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst"))
+        .join(cycle_accounts.withColumnRenamed("account_id", "src"), "src", "left_semi")
+        .join(cycle_accounts.withColumnRenamed("account_id", "dst"), "dst", "left_semi")
+    )
+    edges = materialize(_both_ways(p.select("src", "dst").distinct()))
+    results = []
+    need = limit
+    for k in range(1, max_len + 1):
+        after = None
+        size = first_batch
+        while need > 0:
+            pool = p if after is None else p.where(F.col("tx_id") > F.lit(after))
+            firsts = materialize(pool.orderBy("tx_id").limit(size))
+            last = firsts.agg(F.max("tx_id")).first()[0]
+            if last is None:
+                break
+            top = materialize(_closed_paths(p, edges, firsts, k).orderBy("tx_ids").limit(need))
+            got = top.count()
+            if got:
+                results.append(top)
+                need -= got
+            after, size = last, size * 4
         if need <= 0:
             break
     if not results:
-        return graph.sparkSession.createDataFrame([], schema)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.orderBy("length", "tx_ids")
+        return spark.createDataFrame([], "account_id string, length int, tx_ids array<bigint>, accounts array<string>")
+    return _union(results).orderBy("length", "tx_ids")

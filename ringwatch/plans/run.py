@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.config import START_DATE, DetectionConfig
-from ringwatch.plans.scoring import score_accounts
+from ringwatch.plans.scoring import first_pass_builders, score_accounts
 from ringwatch.plans.star import Star, build_star
 from ringwatch.session import materialize
 from ringwatch.sources import tables
@@ -60,10 +60,28 @@ class PaymentRun:
         """The payment graph, checkpointed: every detector reads it."""
         return materialize(scan_transactions(self.payments, self.accounts))
 
+    def signal(self, flag: str) -> DataFrame:
+        """One first-pass signal as an account id set, written once per run.
+
+        The signal queries and the scoring run read the same sets, so a session
+        that asks for both computes each signal (cycles above all) only once.
+        """
+        done = self.__dict__.setdefault("_signals", {})
+        if flag not in done:
+            build = first_pass_builders(self.graph, self.accounts, self.config)[flag]
+            done[flag] = materialize(build().select("account_id"))
+        return done[flag]
+
+    @property
+    def signals(self) -> dict[str, DataFrame]:
+        """Every first-pass signal of this run's configuration, keyed by flag column."""
+        flags = first_pass_builders(self.graph, self.accounts, self.config)
+        return {flag: self.signal(flag) for flag in flags}
+
     @cached_property
     def scored(self) -> DataFrame:
         """Every account with degrees, eight flags and the risk score, checkpointed."""
-        return score_accounts(self.graph, self.accounts, self.weights, self.config)
+        return score_accounts(self.graph, self.accounts, self.weights, self.config, self.signals)
 
     @cached_property
     def star(self) -> Star:

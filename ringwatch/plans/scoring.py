@@ -7,6 +7,8 @@ single aggregation and one join, however many flags are set at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,12 +75,20 @@ def risk_score(flagged: DataFrame, weights: DataFrame | None = None) -> DataFram
     return flagged.withColumn("risk_score", total.cast("double"))
 
 
-def first_pass_sets(graph: DataFrame, accounts: DataFrame, config: DetectionConfig) -> dict[str, DataFrame]:
-    """The six first-pass signals as id sets, keyed by flag column."""
-    sets = {
-        "fan_in_flag": fan.fan_in_flag(graph, config.fan_in_threshold),
-        "transfer_cashout_flag": chains.transfer_cashout_flag(graph, config.cashout_max_gap, config.cashout_tolerance),
-        "dense_community_flag": communities.dense_community_flag(
+def first_pass_builders(
+    graph: DataFrame, accounts: DataFrame, config: DetectionConfig
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each first-pass signal as an id set, keyed by flag column.
+
+    Builders rather than DataFrames: the cycle search runs its levels while it
+    is planned, so a signal is built only when it is asked for.
+    """
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "fan_in_flag": lambda: fan.fan_in_flag(graph, config.fan_in_threshold),
+        "transfer_cashout_flag": lambda: chains.transfer_cashout_flag(
+            graph, config.cashout_max_gap, config.cashout_tolerance
+        ),
+        "dense_community_flag": lambda: communities.dense_community_flag(
             graph,
             accounts,
             min_ratio=config.dense_min_ratio,
@@ -86,23 +96,43 @@ def first_pass_sets(graph: DataFrame, accounts: DataFrame, config: DetectionConf
             max_members=config.dense_max_members,
             scale=config.money_scale,
         ),
-        "cycles_flag": cycles.cycles_flag(graph, config.cycle_max_len, config.cycle_hub_degree),
+        "cycles_flag": lambda: cycles.cycles_flag(graph, config.cycle_max_len, config.cycle_hub_degree),
     }
     if config.drain_scope == "all":
-        sets["drain_flag"] = chains.drain_involved_accounts(graph, config.drain_max_gap, config.drain_residual)
+        builders["drain_flag"] = lambda: chains.drain_involved_accounts(
+            graph, config.drain_max_gap, config.drain_residual
+        )
     else:
-        sets["drain_flag"] = chains.drain_accounts(graph, config.drain_max_gap, config.drain_residual)
+        builders["drain_flag"] = lambda: chains.drain_accounts(graph, config.drain_max_gap, config.drain_residual)
     if config.fan_out_mode == "percentile":
-        outdeg = degrees.out_degree(graph, accounts)
-        dist = degrees.degree_distribution(outdeg)
         name = "p" + f"{config.fan_out_percentile:.3f}".split(".")[1].rstrip("0").ljust(2, "0")
-        sets["fan_out_flag"] = degrees.outlier_accounts(outdeg, dist, name)
-    return sets
 
+        def fan_out() -> DataFrame:
+            outdeg = degrees.out_degree(graph, accounts)
+            return degrees.outlier_accounts(outdeg, degrees.degree_distribution(outdeg), name)
+
+        builders["fan_out_flag"] = fan_out
+    return builders
+
+
+def first_pass_sets(graph: DataFrame, accounts: DataFrame, config: DetectionConfig) -> dict[str, DataFrame]:
+    """The first-pass signals as id sets, keyed by flag column."""
+    return {flag: build() for flag, build in first_pass_builders(graph, accounts, config).items()}
+
+
+def first_pass(
+    graph: DataFrame,
+    accounts: DataFrame,
+    config: DetectionConfig = DetectionConfig(),
+    sets: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Reset flags, then apply the first-pass signals (fan-out only if switched on).
 
-def first_pass(graph: DataFrame, accounts: DataFrame, config: DetectionConfig = DetectionConfig()) -> DataFrame:
-    """Reset flags, then apply the six first-pass signals (fan-out only if switched on)."""
-    return apply_flags(init_flags(accounts), first_pass_sets(graph, accounts, config))
+    ``sets`` may carry the signal id sets already computed for this graph.
+    """
+    if sets is None:
+        sets = first_pass_sets(graph, accounts, config)
+    return apply_flags(init_flags(accounts), sets)
 
 
 def second_pass_sets(
@@ -123,6 +153,7 @@ def score_accounts(
     accounts: DataFrame,
     weights: DataFrame | None = None,
     config: DetectionConfig = DetectionConfig(),
+    sets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The whole detection run for every account.
 
@@ -131,7 +162,7 @@ def score_accounts(
     second pass reads it twice and the score reads it again; the scored table
     is checkpointed for the reports that follow.
     """
-    flagged = materialize(first_pass(graph, accounts, config))
+    flagged = materialize(first_pass(graph, accounts, config, sets))
     flagged = apply_flags(flagged, second_pass_sets(graph, accounts, flagged, config))
     indeg = degrees.in_degree(graph, accounts)
     outdeg = degrees.out_degree(graph, accounts)

@@ -138,3 +138,12 @@ def test_hub_split_keeps_cycles_through_hubs(spark, hub):
     g = _graph(spark, edges)
     got = sorted(r.account_id for r in cycles.cycles_flag(g, 8, hub_degree=hub).collect())
     assert got == ["A0", "A1", "A2", "A3"]
+
+
+def test_cycle_paths_in_small_batches_match_brute_force(spark):
+    # Two 3-cycles, a 2-cycle with a parallel payment and a dead-end branch; no self-payments.
+    edges = [(0, 1), (1, 2), (2, 0), (3, 4), (4, 3), (3, 4), (2, 5), (5, 6), (6, 2), (1, 7)]
+    g = _graph(spark, edges)
+    on = cycles.cycles_flag(g, 4)
+    got = [(r.length, list(r.tx_ids)) for r in cycles.cycle_paths(g, on, 4, 7, first_batch=1).collect()]
+    assert got == brute_paths(edges, 4, 7)
