@@ -84,6 +84,12 @@ def flag_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.flag_counts(run.star, run.weights)
 
 
+def signal_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts carrying both flags, for every pair of fraud signals."""
+    run = PaymentRun.open(spark, root)
+    return reports.signal_overlap(run.star, run.weights)
+
+
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
     """The exported account dimension, written to its folder and read back."""
     return _exported(spark, root).dim_account

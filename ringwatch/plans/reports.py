@@ -174,3 +174,24 @@ def account_drillthrough(star: Star, ids: list[str]) -> DataFrame:
     return out.unionByName(inn).join(risk, "counterparty", "left").select(
         "account_id", "direction", "counterparty", "step", "date", "type", "amount", "counterparty_risk"
     )
+
+
+def signal_overlap(star: Star, weights: DataFrame) -> DataFrame:
+    """Accounts carrying both flags, for every pair of signals (a signal with itself is its own count).
+
+    One pass over the account dimension with a conditional count per pair, then
+    one row per pair named by the signal table.
+    """
+    pairs = [(a, b) for i, a in enumerate(FLAG_COLUMNS) for b in FLAG_COLUMNS[i:]]
+    counts = star.dim_account.agg(
+        *[F.count_if((F.col(a) == 1) & (F.col(b) == 1)).alias(f"{a}__{b}") for a, b in pairs]
+    )
+    long = counts.unpivot([], [f"{a}__{b}" for a, b in pairs], "pair", "accounts").select(
+        F.split("pair", "__")[0].alias("flag_a"), F.split("pair", "__")[1].alias("flag_b"), "accounts"
+    )
+    names = weights.select("signal", "flag_column")
+    return (
+        long.join(names.select(F.col("flag_column").alias("flag_a"), F.col("signal").alias("signal_a")), "flag_a")
+        .join(names.select(F.col("flag_column").alias("flag_b"), F.col("signal").alias("signal_b")), "flag_b")
+        .select("signal_a", "signal_b", F.col("accounts").cast("long").alias("accounts"))
+    )
