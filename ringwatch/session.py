@@ -10,6 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Session settings the jobs are planned around on a large cluster. Adaptive
+# execution splits the partitions of hot accounts in shuffle joins (a payout
+# account may hold a third of all payments), coalesces small shuffle
+# partitions and turns joins into broadcasts only once a side's measured size
+# is known to be small. Partition sizes keep tasks within executor memory.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.compression.codec": "snappy",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def with_scale_conf(builder):
+    """Apply ``SCALE_CONF`` to a ``SparkSession.builder`` (settings given later still win)."""
+    for key, value in SCALE_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None if unset."""
