@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.session import materialize
+from ringwatch.session import materialize, stage_scope
 
 
 def _edges(graph: DataFrame) -> DataFrame:
@@ -109,7 +109,15 @@ def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool
 
 
 def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 2) -> DataFrame:
-    """Accounts on a closed chain of 1 to ``max_len`` payments (steps and amounts ignored)."""
+    """Accounts on a closed chain of 1 to ``max_len`` payments (steps and amounts ignored).
+
+    The result is written once; the stage tables of the searches are removed.
+    """
+    with stage_scope(graph.sparkSession):
+        return materialize(_cycle_accounts(graph, max_len, hub_degree, trim_rounds), keep=True)
+
+
+def _cycle_accounts(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds: int) -> DataFrame:
     all_edges = _edges(graph)
     self_loops = all_edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("account_id"))
     if max_len < 2:
@@ -223,6 +231,13 @@ def cycle_paths(
     ascending id batches (growing fourfold); a batch's paths all precede the
     next batch's, so the search stops as soon as ``limit`` paths are in hand.
     """
+    with stage_scope(graph.sparkSession):
+        return materialize(_first_cycle_paths(graph, cycle_accounts, max_len, limit, first_batch), keep=True)
+
+
+def _first_cycle_paths(
+    graph: DataFrame, cycle_accounts: DataFrame, max_len: int, limit: int, first_batch: int
+) -> DataFrame:
     spark = graph.sparkSession
     p = materialize(
         graph.select("tx_id", F.col("nameOrig").alias("src"), F.col("nameDest").alias("dst"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.session import materialize
+from ringwatch.session import materialize, stage_scope
 
 
 def neighbour_pairs(graph: DataFrame) -> DataFrame:
@@ -29,15 +29,17 @@ def assign_communities(graph: DataFrame, accounts: DataFrame, rounds: int = 10)
     Each round is one join and two aggregations; votes are counted per
     (account, label) with map-side combining, so an account with a million
     neighbours is merged from partial counts. Labels are checkpointed every
-    round so the plan does not grow with the number of rounds.
+    round so the plan does not grow with the number of rounds; all rounds but
+    the last are removed once the last is written.
     """
-    pairs = materialize(neighbour_pairs(graph))
-    labels = accounts.select(F.col("id").alias("account_id"), F.col("id").alias("label"))
-    for _ in range(rounds):
-        votes = pairs.join(labels.select(F.col("account_id").alias("b"), "label"), "b").select(
-            F.col("a").alias("account_id"), "label"
-        )
-        tally = votes.union(labels).groupBy("account_id", "label").agg(F.count(F.lit(1)).alias("votes"))
-        best = F.min_by("label", F.struct((-F.col("votes")).alias("v"), F.col("label").alias("l")))
-        labels = materialize(tally.groupBy("account_id").agg(best.alias("label")))
-    return labels.select("account_id", F.col("label").alias("community_id"))
+    with stage_scope(graph.sparkSession):
+        pairs = materialize(neighbour_pairs(graph))
+        labels = accounts.select(F.col("id").alias("account_id"), F.col("id").alias("label"))
+        for r in range(rounds):
+            votes = pairs.join(labels.select(F.col("account_id").alias("b"), "label"), "b").select(
+                F.col("a").alias("account_id"), "label"
+            )
+            tally = votes.union(labels).groupBy("account_id", "label").agg(F.count(F.lit(1)).alias("votes"))
+            best = F.min_by("label", F.struct((-F.col("votes")).alias("v"), F.col("label").alias("l")))
+            labels = materialize(tally.groupBy("account_id").agg(best.alias("label")), keep=r == rounds - 1)
+        return labels.select("account_id", F.col("label").alias("community_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +64,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/ringwatch/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Stage tables written inside each open ``stage_scope``, innermost last.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def stage_scope(spark: SparkSession):
+    """Delete the stage tables written inside the block when it ends.
+
+    For iterative jobs: every level or round writes a stage table that only
+    the next one reads. Write the job's result with ``materialize(df,
+    keep=True)`` inside the block; it survives, the rest are removed. Only
+    folders this process created in this block are ever deleted.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        for path in made:
+            _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """Compute a DataFrame once and cut its lineage, for results read many times.
 
     The rows are written as a Parquet table in the session's checkpoint folder
     and read back, so later stages start from files that survive lost
     executors. One job computes and writes the rows; a reliable ``checkpoint()``
-    would compute them twice unless they were also cached. Without a
+    would compute them twice unless they were also cached. Inside a
+    ``stage_scope`` the table is removed when the scope ends, unless ``keep``
+    hands it to the enclosing scope (or to the session). Without a
     checkpoint folder it falls back to a disk-backed persist, which Spark
     recomputes from lineage if an executor is lost.
     """
@@ -77,6 +109,9 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(spark) is not None:
         path = scratch_path(spark, "stage")
         df.write.mode("overwrite").parquet(path)
+        owners = _SCOPES[:-1] if keep else _SCOPES
+        if owners:
+            owners[-1].append(path)
         return spark.read.schema(df.schema).parquet(path)
     log.warning("no checkpoint folder set; persisting instead of writing a stage table")
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
