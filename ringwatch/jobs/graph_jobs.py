@@ -91,6 +91,16 @@ def cycles_flag(spark: SparkSession, root: str) -> DataFrame:
     return PaymentRun.open(spark, root).signal("cycles_flag")
 
 
+def cycle_accounts_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """Each account on a closed chain of 1 to 8 payments, with the fewest payments that close one.
+
+    Lets analysts weigh an account in a two-payment loop apart from one in an
+    eight-payment ring. The accounts are exactly those of ``cycles_flag``.
+    """
+    run = PaymentRun.open(spark, root)
+    return cycles.shortest_cycles(run.graph, run.config.cycle_max_len, run.config.cycle_hub_degree)
+
+
 def fan_out_flag(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose out-degree is above the 99.9th percentile (the percentile mode of fan-out)."""
     outdeg = out_degree(spark, root)

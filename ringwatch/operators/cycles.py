@@ -74,7 +74,8 @@ def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool
     ``edges`` carries a ``way`` column and ``roots`` has ``root`` and ``way``,
     so forward and backward searches share every job. Returns ``(reached,
     closed)``: rows (root, way, node, d) for nodes first reached at distance d,
-    and the (root, way) pairs whose search came back to its root. With
+    and rows (root, way, d) for searches that came back to their root, d the
+    first return. With
     ``stop_on_return`` such a search is not expanded further. Each level is
     one join, anti-joins against earlier levels, and one stage table.
     """
@@ -96,16 +97,16 @@ def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool
             seen = _union([lv.select("root", "way", "node") for lv in levels])
             step = step.join(seen, ["root", "way", "node"], "left_anti")
         level = materialize(step.withColumn("d", F.lit(d)))
-        back = level.where(F.col("node") == F.col("root")).select(*keys)
+        back = level.where(F.col("node") == F.col("root")).select(*keys, "d")
         closed.append(back)
         reached = level.where(F.col("node") != F.col("root"))
         levels.append(reached)
         if stop_on_return:
-            done = back if done is None else done.unionByName(back)
+            done = back.select(*keys) if done is None else done.unionByName(back.select(*keys))
             frontier = reached.join(back, keys, "left_anti")
         else:
             frontier = reached
-    return _union(levels), _union(closed).distinct()
+    return _union(levels), _union(closed).groupBy(*keys).agg(F.min("d").alias("d"))
 
 
 def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 2) -> DataFrame:
@@ -114,14 +115,36 @@ def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_
     The result is written once; the stage tables of the searches are removed.
     """
     with stage_scope(graph.sparkSession):
-        return materialize(_cycle_accounts(graph, max_len, hub_degree, trim_rounds), keep=True)
+        found = _cycle_lengths(graph, max_len, hub_degree, trim_rounds, every_start=False)
+        return materialize(found.select("account_id").distinct(), keep=True)
 
 
-def _cycle_accounts(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds: int) -> DataFrame:
+def shortest_cycles(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 2) -> DataFrame:
+    """Each account on a closed chain of at most ``max_len`` payments, with the fewest payments that close one.
+
+    Columns ``account_id`` and ``cycle_length``. Same searches as
+    :func:`cycles_flag`, except that the search avoiding hubs starts from every
+    account, also those already known to sit on a longer cycle through a hub.
+    """
+    with stage_scope(graph.sparkSession):
+        found = _cycle_lengths(graph, max_len, hub_degree, trim_rounds, every_start=True)
+        shortest = found.groupBy("account_id").agg(F.min("length").alias("cycle_length"))
+        return materialize(shortest, keep=True)
+
+
+def _cycle_lengths(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds: int, every_start: bool) -> DataFrame:
+    """Rows (account_id, length): closed walks through the account of that many payments, at most ``max_len``.
+
+    The smallest length per account is its shortest cycle. With ``every_start``
+    false, accounts already settled through a hub are not searched again, so
+    their smallest length may be too large; only the account set is exact.
+    """
     all_edges = _edges(graph)
-    self_loops = all_edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("account_id"))
+    self_loops = all_edges.where(F.col("src") == F.col("dst")).select(
+        F.col("src").alias("account_id"), F.lit(1).alias("length")
+    )
     if max_len < 2:
-        return self_loops.distinct()
+        return self_loops
     edges = _trim(all_edges.where(F.col("src") != F.col("dst")), trim_rounds)
 
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n"))
@@ -136,14 +159,20 @@ def _cycle_accounts(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds
 
     if hubs.count() > 0:
         starts = hubs.select(F.col("node").alias("root"), F.explode(F.array(F.lit(1), F.lit(-1))).alias("way"))
-        reached, closed = _search(_both_ways(edges), starts, max_len - 1, stop_on_return=False)
+        reached, _ = _search(_both_ways(edges), starts, max_len - 1, stop_on_return=False)
         fwd = reached.where(F.col("way") == 1).select("root", "node", F.col("d").alias("df"))
         bwd = reached.where(F.col("way") == -1).select("root", "node", F.col("d").alias("db"))
-        through_hub = (
-            fwd.join(bwd, ["root", "node"]).where(F.col("df") + F.col("db") <= max_len).select(F.col("node").alias("account_id"))
+        walks = materialize(
+            fwd.join(bwd, ["root", "node"])
+            .where(F.col("df") + F.col("db") <= max_len)
+            .select("root", "node", (F.col("df") + F.col("db")).alias("length"))
         )
-        hub_closes = closed.where(F.col("way") == 1).select(F.col("root").alias("account_id"))
-        settled += [through_hub, hub_closes]
+        # A node on a short closed walk through the hub puts both on a cycle of
+        # at most that length; for the hub the next node on its shortest cycle
+        # gives the exact length, including a cycle of exactly max_len.
+        through_hub = walks.select(F.col("node").alias("account_id"), "length")
+        hub_itself = walks.groupBy(F.col("root").alias("account_id")).agg(F.min("length").alias("length"))
+        settled += [through_hub, hub_itself]
         hub_ids = hubs.select("node")
         edges = materialize(
             edges.join(hub_ids.withColumnRenamed("node", "src"), "src", "left_anti").join(
@@ -151,15 +180,15 @@ def _cycle_accounts(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds
             )
         )
 
-    known = _union(settled).distinct()
-    roots = edges.select(F.col("src").alias("root")).distinct().join(
-        known.withColumnRenamed("account_id", "root"), "root", "left_anti"
-    )
+    roots = edges.select(F.col("src").alias("root")).distinct()
+    if not every_start:
+        known = _union([f.select("account_id") for f in settled]).distinct()
+        roots = roots.join(known.withColumnRenamed("account_id", "root"), "root", "left_anti")
     half_f = (max_len + 1) // 2
     half_b = max_len - half_f
     both = _both_ways(edges)
     fwd, closed = _search(both, roots.withColumn("way", F.lit(1)), half_f, stop_on_return=True)
-    settled.append(closed.select(F.col("root").alias("account_id")))
+    settled.append(closed.select(F.col("root").alias("account_id"), F.col("d").alias("length")))
 
     open_roots = materialize(roots.join(closed.select("root"), "root", "left_anti"))
     bwd, _ = _search(both, open_roots.withColumn("way", F.lit(-1)), half_b, stop_on_return=True)
@@ -168,10 +197,11 @@ def _cycle_accounts(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds
         .select("root", "node", F.col("d").alias("df"))
         .join(bwd.select("root", "node", F.col("d").alias("db")), ["root", "node"])
         .where(F.col("df") + F.col("db") <= max_len)
-        .select(F.col("root").alias("account_id"))
+        .groupBy(F.col("root").alias("account_id"))
+        .agg(F.min(F.col("df") + F.col("db")).alias("length"))
     )
     settled.append(meet)
-    return _union(settled).distinct()
+    return _union(settled)
 
 
 def _closed_paths(payments: DataFrame, edges: DataFrame, firsts: DataFrame, length: int) -> DataFrame:

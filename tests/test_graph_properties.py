@@ -41,6 +41,26 @@ def brute_cycle_accounts(edges, max_len):
     return sorted(f"A{a}" for a in out)
 
 
+def brute_shortest_cycles(edges, max_len):
+    """Account -> fewest payments on a closed chain through it, for chains of at most max_len."""
+    adj = {}
+    for u, v in edges:
+        adj.setdefault(u, set()).add(v)
+    out = {}
+    for s in adj:
+        frontier, seen = {s}, set()
+        for k in range(1, max_len + 1):
+            nxt = set()
+            for u in frontier:
+                nxt |= adj.get(u, set())
+            if s in nxt:
+                out[f"A{s}"] = k
+                break
+            frontier = nxt - seen
+            seen |= nxt
+    return sorted(out.items())
+
+
 def brute_paths(edges, max_len, limit):
     """Every closed path of distinct payments, ordered by (length, tx ids)."""
     tx = [(i + 1, u, v) for i, (u, v) in enumerate(edges)]
@@ -66,6 +86,25 @@ def test_cycles_flag_matches_brute_force(spark, edges, hub):
     assert got == brute_cycle_accounts(edges, 4)
 
 
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edges=edge_lists, hub=st.sampled_from([1, 2, 200]))
+def test_shortest_cycles_match_brute_force(spark, edges, hub):
+    g = _graph(spark, edges)
+    got = sorted((r.account_id, r.cycle_length) for r in cycles.shortest_cycles(g, 4, hub_degree=hub).collect())
+    assert got == brute_shortest_cycles(edges, 4)
+
+
+@pytest.mark.parametrize("hub", [1, 200])
+def test_hub_on_cycle_of_exactly_max_len(spark, hub):
+    # A0 has two counterparties; its shortest cycle has exactly four payments, a second one five.
+    edges = [(0, 1), (1, 2), (2, 3), (3, 0), (0, 4), (4, 5), (5, 6), (6, 7), (7, 0)]
+    g = _graph(spark, edges)
+    got = sorted(r.account_id for r in cycles.cycles_flag(g, 4, hub_degree=hub).collect())
+    assert got == ["A0", "A1", "A2", "A3"]
+    lengths = dict((r.account_id, r.cycle_length) for r in cycles.shortest_cycles(g, 5, hub_degree=hub).collect())
+    assert lengths == {f"A{i}": (4 if i < 4 else 5) for i in range(8)}
+
+
 def test_cycle_of_eight_flagged_nine_not(spark):
     ring8 = [(i, (i + 1) % 8) for i in range(8)]
     ring9 = [(10 + i, 10 + (i + 1) % 9) for i in range(9)]
