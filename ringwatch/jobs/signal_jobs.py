@@ -105,6 +105,16 @@ def dense_community_flag(spark: SparkSession, root: str) -> DataFrame:
     return PaymentRun.open(spark, root).signal("dense_community_flag")
 
 
+def community_flow_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Week by week, the money each dense community kept inside and sent out, to see rings form or fade."""
+    run = PaymentRun.open(spark, root)
+    c = run.config
+    rings = communities.dense_communities(
+        run.graph, run.accounts, c.dense_min_ratio, c.dense_min_members, c.dense_max_members, c.money_scale
+    )
+    return communities.weekly_community_flows(run.graph, run.accounts, rings, scale=c.money_scale)
+
+
 def _seed_ids(run: PaymentRun) -> DataFrame:
     flagged = run.scored
     seed = F.greatest(*[F.col(f) for f in ASSOCIATION_SEED_FLAGS]) > 0

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.functions.columns import money_total
+from ringwatch.config import START_DATE
+from ringwatch.functions.columns import money_total, step_hour_ntz
 from ringwatch.sources.graph import account_nodes
 
 
@@ -99,6 +100,51 @@ def dense_community_flag(graph: DataFrame, accounts: DataFrame, **kw) -> DataFra
     return account_nodes(accounts).join(rings, "community_id", "left_semi").select("account_id")
 
 
+def week_start(step: str, start_date: str = START_DATE):
+    """The Monday that begins the calendar week of a step's hour."""
+    d = F.to_date(step_hour_ntz(step, start_date))
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def weekly_community_flows(
+    graph: DataFrame, accounts: DataFrame, community_ids: DataFrame, start_date: str = START_DATE, scale: int = 2
+) -> DataFrame:
+    """Per chosen community and calendar week, money its members kept inside and sent out.
+
+    ``community_ids`` names the communities to follow (the dense ones, say).
+    Payments are first cut to those communities' senders, so only ring
+    payments reach the recipient lookup and the weekly aggregate. A row is one
+    (community, Monday-started week) with at least one payment from a member to
+    a labelled account; ``senders`` counts the members paying that week and
+    ``inoutratio`` is ``round(intotal / (outtotal + 1), 4)`` for the week.
+    """
+    nodes = account_nodes(accounts)
+    members = nodes.join(community_ids.select("community_id"), "community_id", "left_semi").select(
+        F.col("account_id").alias("nameOrig"), F.col("community_id").alias("orig_community")
+    )
+    dest = nodes.select(F.col("account_id").alias("nameDest"), F.col("community_id").alias("dest_community"))
+    pay = (
+        graph.select("nameOrig", "nameDest", "amount", "step")
+        .join(members, "nameOrig")
+        .join(dest, "nameDest")
+        .where(F.col("dest_community").isNotNull())
+        .withColumn("week_start", week_start("step", start_date))
+        .withColumn("amount", F.col("amount").try_cast(f"decimal(38,{scale})"))
+    )
+    same = F.col("dest_community") == F.col("orig_community")
+    zero = F.lit(0).cast(f"decimal(38,{scale})")
+    return (
+        pay.groupBy(F.col("orig_community").alias("community_id"), "week_start")
+        .agg(
+            F.count_distinct("nameOrig").alias("senders"),
+            F.coalesce(F.sum(F.when(same, F.col("amount"))), zero).cast("double").alias("intotal"),
+            F.coalesce(F.sum(F.when(~same, F.col("amount"))), zero).cast("double").alias("outtotal"),
+        )
+        .withColumn("inoutratio", F.round(F.col("intotal") / (F.col("outtotal") + F.lit(1.0)), 4))
+        .orderBy("community_id", "week_start")
+    )
+
+
 def community_outflow_ranking(graph: DataFrame, accounts: DataFrame, limit: int = 500, scale: int = 2) -> DataFrame:
     """Communities ranked by money sent to other communities, with the ratio as written.
 

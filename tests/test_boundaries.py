@@ -98,3 +98,29 @@ def test_fact_totals(graph, accts):
     assert measures.flagged_origin_volume(star).first().value == 310_006_351.0
     types = [r.type_name for r in star.dim_transaction_type.orderBy("type_key").collect()]
     assert types == ["CASH_OUT", "PAYMENT", "TRANSFER"]
+
+
+def test_weekly_community_flows_split_on_mondays(spark):
+    import datetime as dt
+
+    acc = spark.createDataFrame(
+        [("a", 1), ("b", 1), ("c", 1), ("x", 2), ("y", 2), ("n", None)],
+        "id string, community_id bigint",
+    )
+    g = spark.createDataFrame(
+        [
+            ("a", "b", 10.0, 24),  # Sunday 1 March, 23:00: week of 23 February
+            ("a", "b", 5.0, 25),  # Monday 2 March, 00:00: next week
+            ("b", "x", 3.0, 25),  # out of the community
+            ("c", "n", 99.0, 25),  # unlabelled recipient adds to neither
+            ("c", "a", None, 26),  # no amount: a sender, no money
+            ("x", "y", 7.0, 25),  # community 2 is not followed
+        ],
+        "nameOrig string, nameDest string, amount double, step int",
+    )
+    chosen = spark.createDataFrame([(1,)], "community_id bigint")
+    rows = [tuple(r) for r in communities.weekly_community_flows(g, acc, chosen).collect()]
+    assert rows == [
+        (1, dt.date(2026, 2, 23), 1, 10.0, 0.0, 10.0),
+        (1, dt.date(2026, 3, 2), 3, 5.0, 3.0, 1.25),
+    ]
