@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import line_dedup, packing, simhash, substring_dedup, vector_dedup
+from ringwatch.llm import line_dedup, packing, perplexity_rules, simhash, substring_dedup, vector_dedup
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors that point nearly the same way."""
     return vector_dedup.linked_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of each document, its bits per character, and whether it is kept."""
+    judged = perplexity_rules.judged_documents(read_documents(spark, folder))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits")
+    return judged.select("doc_id", *measures)
