@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import line_dedup, packing, perplexity_rules, simhash, substring_dedup, vector_dedup
+from ringwatch.llm import licenses, line_dedup, packing, perplexity_rules, secret_scan, simhash, substring_dedup, vector_dedup
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +56,18 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     judged = perplexity_rules.judged_documents(read_documents(spark, folder))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "bits")
     return judged.select("doc_id", *measures)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in the documents, each with its licence and likeness to the template."""
+    return licenses.find_licenses(read_documents(spark, folder))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    found = secret_scan.scan_secrets(read_documents(spark, folder))
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
