@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import licenses, line_dedup, packing, perplexity_rules, secret_scan, simhash, substring_dedup, vector_dedup
+from ringwatch.llm import licenses, line_dedup, packing, perplexity_rules, piece_transducer, secret_scan, simhash, substring_dedup, vector_dedup
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +71,9 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document, and the text decoded from them."""
+    model = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
+    return piece_transducer.encoded_documents(read_documents(spark, folder), model)
