@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import licenses, line_dedup, packing, perplexity_rules, piece_transducer, secret_scan, simhash, substring_dedup, vector_dedup
+from ringwatch.llm import licenses, line_dedup, lm_scoring, packing, perplexity_rules, piece_transducer, secret_scan, simhash, substring_dedup, vector_dedup
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and the text decoded from them."""
     model = os.path.join(tokenizer_dir(), "piece_bpe_32k.model")
     return piece_transducer.encoded_documents(read_documents(spark, folder), model)
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model trained on nine tenths of them."""
+    return lm_scoring.scored_documents(read_documents(spark, folder), tokenizer_dir())
