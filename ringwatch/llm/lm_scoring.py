@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.llm.attention_model import BLOCK, SYMBOLS, AttentionModel, PairChances, Trainer, initial_weights
 from ringwatch.llm.subwords import word_encoder
-from ringwatch.llm.texts import chunks, hash_words, split_words, sum_by_text
+from ringwatch.llm.texts import chunks, collected, hash_words, split_words, sum_by_text
 from ringwatch.session import materialize
 
 SUBWORDS = 50_257
@@ -141,10 +141,10 @@ class LanguageModel:
         return sum_by_text(value, length) / np.log(10)
 
 
-def _symbols(pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, PairChances]:
+def _symbols(pairs: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, PairChances]:
     """Symbol of each subword id, log-chance of an id given that it has no symbol of its own, and pair chances."""
-    before, after = np.divmod(pairs["key"].to_numpy(), SUBWORDS + 1)
-    counts = np.bincount(after, pairs["n"].to_numpy(), SUBWORDS + 1)
+    before, after = np.divmod(pairs["key"], SUBWORDS + 1)
+    counts = np.bincount(after, pairs["n"], SUBWORDS + 1)
     order = np.argsort(-counts[:SUBWORDS], kind="stable")
     symbols = np.full(SUBWORDS + 1, SYMBOLS - 1)
     symbols[order[: SYMBOLS - 2]] = np.arange(SYMBOLS - 2)
@@ -152,7 +152,7 @@ def _symbols(pairs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, PairChances]:
     others = symbols == SYMBOLS - 1
     rest = np.zeros(SUBWORDS + 1)
     rest[others] = np.log((counts[others] + 0.5) / (counts[others] + 0.5).sum())
-    table = np.bincount(symbols[before] * SYMBOLS + symbols[after], pairs["n"].to_numpy(), SYMBOLS * SYMBOLS)
+    table = np.bincount(symbols[before] * SYMBOLS + symbols[after], pairs["n"], SYMBOLS * SYMBOLS)
     return symbols, rest, PairChances.from_counts(table.reshape(SYMBOLS, SYMBOLS))
 
 
@@ -178,9 +178,10 @@ def _trained(passages: DataFrame, symbols: np.ndarray, pairs: PairChances) -> di
                 flat = np.concatenate([w.ravel() for w in trainer.model.weights.values()])
                 yield pa.record_batch([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat.astype(np.float64))], ["k", "w"])
 
-        found = dealt.select("ids").mapInArrow(learn, "k int, w double").groupBy("k").agg(F.avg("w").alias("w")).toPandas()
-        if len(found):
-            flat = found.sort_values("k")["w"].to_numpy(np.float32)
+        found = dealt.select("ids").mapInArrow(learn, "k int, w double").groupBy("k").agg(F.avg("w").alias("w"))
+        found = collected(found)
+        if len(found["k"]):
+            flat = found["w"][np.argsort(found["k"])].astype(np.float32)
             cuts = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
             weights = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), np.split(flat, cuts), strict=True)}
     return weights
@@ -197,13 +198,16 @@ def scored_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     context = docs.sparkSession.sparkContext
     gathered = materialize(training_statistics(docs, tokenizer_dir))
-    pairs = gathered.where(F.col("kind") == PAIR).groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    pairs = gathered.where(F.col("kind") == PAIR).groupBy("key").agg(F.sum("n").alias("n"))
+    pairs = collected(pairs)
     words = materialize(gathered.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("n")))
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     ends = int(pairs["n"][pairs["key"] % (SUBWORDS + 1) == SEPARATOR].sum())
     tokens, kinds = total + ends, distinct + (ends > 0)
     below = np.log10(tokens + ADDED * (kinds + 1))
-    frequent = words.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)).toPandas().assign(key=lambda t: t["key"].to_numpy().view(np.uint64)).sort_values("key")
+    frequent = collected(words.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)))
+    frequent_hashes = frequent["key"].astype(np.int64).view(np.uint64)
+    by_hash = np.argsort(frequent_hashes)
     symbols, rest, chances = _symbols(pairs)
     weights = _trained(gathered.where(F.col("kind") == PASSAGES), symbols, chances)
     model = context.broadcast(
@@ -211,8 +215,8 @@ def scored_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             attention=AttentionModel(chances, weights),
             symbols=symbols,
             rest=rest,
-            frequent=frequent["key"].to_numpy(),
-            frequent_score=np.log10(frequent["n"].to_numpy() + ADDED) - below,
+            frequent=frequent_hashes[by_hash],
+            frequent_score=np.log10(frequent["n"][by_hash] + ADDED) - below,
         )
     )
     end_score, end_known = float(np.log10(ends + ADDED) - below), int(ends > 0)

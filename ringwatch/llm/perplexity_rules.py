@@ -21,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.llm.texts import chunks, hash_words, packed, split_words, sum_by_text
+from ringwatch.llm.texts import chunks, collected, hash_words, packed, split_words, sum_by_text
 from ringwatch.session import materialize
 
 ORDER = 5
 # The model holds at most this many n-grams; with more, the rarest go.
-MOST_NGRAMS = 4_000_000
+MOST_NGRAMS = 2_000_000
 
 LEAST_WORDS = 20
 REPEAT_WINDOW = 8
@@ -151,12 +151,13 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np
 def fit_model(counts: DataFrame) -> NgramModel:
     """Modified Kneser-Ney probabilities from ``count_ngrams``."""
     counts = materialize(counts)
-    ranked = counts.groupBy("n").agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("n")).limit(1_000_000).toPandas()
-    fits = ranked["n"][ranked["grams"].cumsum() <= MOST_NGRAMS]
-    top = counts.where(F.col("n") >= int(fits.min() if len(fits) else 1)).toPandas()
-    names, code = np.unique(top["lang"].to_numpy(str), return_inverse=True)
-    language = _language_hash(names.tolist())[code] if len(names) else np.zeros(0, np.uint64)
-    columns, amount = [top[f"c{k}"].to_numpy(np.uint32) for k in range(ORDER)], top["n"].to_numpy(np.float64)
+    ranked = collected(counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("n")))
+    fits = ranked["n"][np.cumsum(ranked["grams"]) <= MOST_NGRAMS]
+    numbers = {row["lang"]: k for k, row in enumerate(counts.select("lang").distinct().collect())}
+    language = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))[F.col("lang")] if numbers else F.lit(0)
+    top = collected(counts.where(F.col("n") >= int(fits.min(initial=100_000))).select(*(f"c{k}" for k in range(ORDER)), "n", language.alias("language")))
+    language = _language_hash(list(numbers))[top.pop("language")] if numbers else np.zeros(0, np.uint64)
+    columns, amount = [top.pop(f"c{k}").astype(np.uint32) for k in range(ORDER)], top.pop("n").astype(np.float64)
     levels = []
     for order in range(ORDER, 0, -1):
         columns = columns[:order]

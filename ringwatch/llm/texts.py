@@ -82,6 +82,12 @@ def hash_words(distinct: list[str], seed: int = 0) -> np.ndarray:
     return np.fromiter((xxh64_intdigest(w, seed) for w in distinct), np.uint64, len(distinct))
 
 
+def collected(df: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a small table of numbers and strings as arrays, moved in Arrow's compact form."""
+    table = df.toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
 def sum_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum consecutive values text by text; texts without values get 0."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
