@@ -13,6 +13,7 @@ of costs) is the encoding that merging would give.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ INFINITE = float("inf")
 class PieceTransducer:
     """The composed machine of one model; see the module's text."""
 
-    KEPT_WORDS = 300_000
+    KEPT_WORDS = 700_000
 
     def __init__(self, model_file: str):
         model = SentencePieceProcessor(model_file=model_file)
@@ -40,17 +41,17 @@ class PieceTransducer:
         self.pieces = {model.id_to_piece(i): i for i in plain}
         self.score = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest: dict[str, int] = {}  # by a piece's last two characters
+        self.longest: dict[str, int] = {}  # by a piece's first two characters
         for piece in self.pieces:
-            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 1))
+            self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 1))
         self.spelled = [b""] * len(ids)
         for piece, i in self.pieces.items():
             self.spelled[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.spelled[i] = bytes([b])
-        inner = any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
+        self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         # Where no piece has a space mark inside, no path crosses the start of a word.
-        self.parts = re.compile(".+" if inner else f"{SPACE}+[^{SPACE}]*", re.S)
+        self.parts = re.compile(f"{SPACE}+[^{SPACE}]*" if self.by_word else ".+", re.S)
         self._costs: dict[tuple[str, str], float] = {}
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
@@ -70,45 +71,58 @@ class PieceTransducer:
         pair = (last, piece)
         known = self._costs.get(pair)
         if known is None:
-            if len(self._costs) > 4 * self.KEPT_WORDS:
+            if len(self._costs) > 2 * self.KEPT_WORDS:
                 self._costs.clear()
             whole = [p for p in pair if p]
             known = self._costs[pair] = 1.0 if self.merged(last + piece) == whole else INFINITE
         return known
 
     def shortest_path(self, part: str) -> list[str]:
-        """Pieces, and single characters outside the vocabulary, on the only finite path through ``part``."""
-        last, pieces, costs, longest = [""], self.pieces, self._costs, self.longest
-        for end in range(1, len(part) + 1):
-            for start in range(max(0, end - longest.get(part[max(0, end - 2) : end], 1)), end):
-                piece = part[start:end]
-                if piece in pieces or start == end - 1:
-                    cost = costs.get((last[start], piece)) or self.cost(last[start], piece)
-                    if cost < INFINITE:  # every prefix has one finite path, so no other arc can be shorter
-                        last.append(piece)
+        """Pieces, and single characters outside the vocabulary, on the only finite path through ``part``.
+
+        As no second finite path exists, a search that tries long pieces first
+        and steps back from dead ends finds the shortest.
+        """
+        pieces, costs, longest = self.pieces, self._costs, self.longest
+        path, last, at, dead = [], "", 0, set()
+        size = longest.get(part[:2], 1)
+        while at < len(part):
+            while size:
+                piece = part[at : at + size]
+                if size == 1 or (piece in pieces and len(piece) == size):
+                    cost = costs.get((last, piece)) or self.cost(last, piece)
+                    if cost < INFINITE and at + size not in dead:
                         break
-        path, end = [], len(part)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+                size -= 1
+            if size:
+                path.append(piece)
+                at += size
+                last, size = piece, longest.get(part[at : at + 2], 1)
+            else:
+                dead.add(at)
+                size = len(path.pop())
+                at -= size
+                last, size = path[-1] if path else "", size - 1
+        return path
 
     def _ids(self, part: str) -> bytes:
         ids: list[int] = []
         for piece in self.shortest_path(part):
             own = self.pieces.get(piece)
             ids += [self.bytes[b] for b in piece.encode()] if own is None else [own]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; words met before are remembered."""
         if not text:
             return np.zeros(0, np.int32)
         found, new, old = [], self._new, self._old
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
+        # Words between single spaces are remembered without their space mark.
+        single = self.by_word and SPACE not in text and "  " not in text and text[0] != " " != text[-1]
+        for part in text.split(" ") if single else self.parts.findall(SPACE + text.replace(" ", SPACE)):
             ids = new.get(part)
             if ids is None:
-                ids = new[part] = old.get(part) or self._ids(part)
+                ids = new[part] = old.get(part) or self._ids(SPACE + part if single else part)
             found.append(ids)
         if len(new) > self.KEPT_WORDS:
             self._new, self._old = {}, new
