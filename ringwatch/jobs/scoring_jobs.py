@@ -92,29 +92,32 @@ def signal_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_account(spark: SparkSession, root: str) -> DataFrame:
     """The exported account dimension, written to its folder and read back."""
-    return _exported(spark, root).dim_account
+    return _exported(spark, root, "dim_account")
 
 
 def dim_transaction_type(spark: SparkSession, root: str) -> DataFrame:
     """The exported type dimension, written as one file and read back."""
-    return _exported(spark, root).dim_transaction_type
+    return _exported(spark, root, "dim_transaction_type")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The exported step calendar, written as one file and read back."""
-    return _exported(spark, root).dim_date
+    return _exported(spark, root, "dim_date")
 
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The exported payment fact, written partitioned by date and read back."""
-    return _exported(spark, root).fact_transactions
+    return _exported(spark, root, "fact_transactions")
 
 
-def _exported(spark: SparkSession, root: str) -> star.Star:
-    run = PaymentRun.open(spark, root)
-    path = scratch_path(spark, "star")
-    parquet.export_star(run.star, path)
-    return parquet.read_star(spark, path)
+def _exported(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write one star table to a fresh folder and read it back."""
+    table, path = getattr(PaymentRun.open(spark, root).star, name), scratch_path(spark, name)
+    if name == "fact_transactions":
+        parquet.write_fact_partitioned(table, path)
+    else:
+        parquet.write_table(table, path, single_file=name != "dim_account")
+    return spark.read.schema(getattr(schemas, name.upper())).parquet(path)
 
 
 def export_star(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +128,9 @@ def export_star(spark: SparkSession, root: str) -> DataFrame:
 
 def read_star(spark: SparkSession, root: str) -> DataFrame:
     """Export the star, read its folders back and return the fact with its date restored."""
-    return _exported(spark, root).fact_transactions
+    path = scratch_path(spark, "star")
+    parquet.export_star(PaymentRun.open(spark, root).star, path)
+    return parquet.read_star(spark, path).fact_transactions
 
 
 def write_table(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +138,6 @@ def write_table(spark: SparkSession, root: str) -> DataFrame:
     run = PaymentRun.open(spark, root)
     path = scratch_path(spark, "dim_account")
     parquet.write_table(run.star.dim_account, path, "overwrite")
-    parquet.write_table(run.star.dim_account, path, "overwrite")
     return spark.read.schema(schemas.DIM_ACCOUNT).parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,9 +118,8 @@ def community_flow_over_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _seed_ids(run: PaymentRun) -> DataFrame:
-    flagged = run.scored
-    seed = F.greatest(*[F.col(f) for f in ASSOCIATION_SEED_FLAGS]) > 0
-    return flagged.where(seed).select("account_id")
+    """Accounts with a first-pass flag that counts for association, from those signals alone."""
+    return reduce(DataFrame.union, [run.signal(flag) for flag in ASSOCIATION_SEED_FLAGS]).distinct()
 
 
 def association_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +135,7 @@ def association_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dense_ids(run: PaymentRun) -> DataFrame:
-    return run.scored.where(F.col("dense_community_flag") == 1).select("account_id")
+    return run.signal("dense_community_flag")
 
 
 def ring_to_ring_flows(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ over its steps, and the gap test becomes exact equality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,12 +45,10 @@ def drain_accounts(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) ->
     )
 
 
-def drain_pairs(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> DataFrame:
-    """Every (t1, t2) pair that makes an account a drain.
+def _drain_sides(graph: DataFrame, max_gap: int, residual: float) -> tuple[DataFrame, DataFrame]:
+    """Payments in and payments out that take part in at least one drain pair.
 
-    Before pairing, each side keeps only rows that take part in at least one
-    pair, tested against the other side's per-(account, step) extreme, so the
-    final join compares only payments that will pair with something.
+    Each side is tested against the other's per-(account, step) extreme, so no pair is built.
     """
     t1 = graph.where(F.col("step").isNotNull() & F.col("amount").isNotNull()).select(
         F.col("nameOrig").alias("a"),
@@ -76,6 +74,15 @@ def drain_pairs(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> Da
     ).where(F.col("balance_after") < F.col("max_in") * F.lit(residual))
     t2_live = t2_live.select("b", F.col("out_step").alias("step"), "c", "out_tx_id", "out_step", "balance_after")
 
+    return t1_live, t2_live
+
+
+def drain_pairs(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> DataFrame:
+    """Every (t1, t2) pair that makes an account a drain.
+
+    Only payments that pair with something are joined.
+    """
+    t1_live, t2_live = _drain_sides(graph, max_gap, residual)
     return (
         t1_live.select("a", "b", "step", "in_tx_id", "in_step", "in_amount")
         .join(t2_live, ["b", "step"])
@@ -96,19 +103,13 @@ def drain_pairs(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> Da
 
 def drain_involved_accounts(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> DataFrame:
     """The widened drain signal: sender, middle and recipient of every drain pair."""
-    pairs = drain_pairs(graph, max_gap, residual)
-    return (
-        pairs.select(F.explode(F.array("orig_id", "account_id", "dest_id")).alias("account_id"))
-        .distinct()
-    )
+    t1_live, t2_live = _drain_sides(graph, max_gap, residual)
+    ends = t1_live.select(F.array("a", "b").alias("ids")).union(t2_live.select(F.array("b", "c")))
+    return ends.select(F.explode("ids").alias("account_id")).distinct()
 
 
-def transfer_cashout_pairs(graph: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
-    """A TRANSFER into b followed 1..max_gap steps later by a CASH_OUT from b of a similar amount.
-
-    Similar means ``abs(t1.amount - t2.amount) / t1.amount < tolerance``; a zero
-    or null t1 amount gives no quotient and so never matches. Types compare exactly.
-    """
+def _transfers_and_cashouts(graph: DataFrame, max_gap: int) -> tuple[DataFrame, DataFrame]:
+    """TRANSFERs, once for each step a cash-out may follow in, and CASH_OUTs."""
     t1 = graph.where(
         (F.col("type") == "TRANSFER") & F.col("step").isNotNull() & F.col("amount").isNotNull()
     ).select(
@@ -129,15 +130,31 @@ def transfer_cashout_pairs(graph: DataFrame, max_gap: int = 4, tolerance: float
         F.col("amount").alias("t2_amount"),
         F.col("step").alias("step"),
     )
-    similar = F.try_divide(F.abs(F.col("t1_amount") - F.col("t2_amount")), F.col("t1_amount")) < F.lit(tolerance)
+    return t1, t2
+
+
+def _similar(tolerance: float) -> Column:
+    return F.try_divide(F.abs(F.col("t1_amount") - F.col("t2_amount")), F.col("t1_amount")) < F.lit(tolerance)
+
+
+def transfer_cashout_pairs(graph: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
+    """A TRANSFER into b followed 1..max_gap steps later by a CASH_OUT from b of a similar amount.
+
+    Similar means ``abs(t1.amount - t2.amount) / t1.amount < tolerance``; a zero
+    or null t1 amount gives no quotient and so never matches. Types compare exactly.
+    """
+    t1, t2 = _transfers_and_cashouts(graph, max_gap)
     return (
         t1.join(t2, ["mid_id", "step"])
-        .where(similar)
+        .where(_similar(tolerance))
         .select("orig_id", "mid_id", "dest_id", "t1_tx_id", "t2_tx_id", "t1_step", "t2_step", "t1_amount", "t2_amount")
     )
 
 
 def transfer_cashout_flag(graph: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
     """Every account of every transfer-cashout pair: sender, middle and recipient."""
-    pairs = transfer_cashout_pairs(graph, max_gap, tolerance)
-    return pairs.select(F.explode(F.array("orig_id", "mid_id", "dest_id")).alias("account_id")).distinct()
+    t1, t2 = _transfers_and_cashouts(graph, max_gap)
+    meets = (F.col("in.mid_id") == F.col("out.mid_id")) & (F.col("in.step") == F.col("out.step")) & _similar(tolerance)
+    paid_in = t1.alias("in").join(t2.alias("out"), meets, "left_semi").select(F.array("orig_id", "mid_id").alias("ids"))
+    paid_out = t2.alias("out").join(t1.alias("in"), meets, "left_semi").select(F.array("mid_id", "dest_id").alias("ids"))
+    return paid_in.union(paid_out).select(F.explode("ids").alias("account_id")).distinct()

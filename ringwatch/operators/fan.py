@@ -29,17 +29,17 @@ def fan_in_flag(graph: DataFrame, threshold: int = 22) -> DataFrame:
     return fan_in_counts(graph).where(F.col("stepcounter") > threshold).select("account_id").distinct()
 
 
-def approx_fan_in_counts(graph: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders per (step, recipient) with a HyperLogLog++ sketch.
+def approx_fan_in_counts(graph: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Estimated distinct senders per (step, recipient) with a HyperLogLog sketch.
 
-    One aggregation with fixed-size sketches that merge map-side, so it costs
-    the same per group whatever a group's size. ``rsd`` is the sketch's relative
-    standard deviation; 0.01 keeps estimates well within 5% of the exact count.
+    A sketch lists its few senders exactly until a group is large, so small
+    groups stay small in the shuffle. With 2^14 registers estimates of large
+    groups lie well within 5% of the exact count.
     """
     return (
         graph.where(F.col("step").isNotNull())
         .groupBy("step", F.col("nameDest").alias("account_id"))
-        .agg(F.approx_count_distinct("nameOrig", rsd).cast("double").alias("senders_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("nameOrig", log2_size)).cast("double").alias("senders_estimate"))
     )
 
 

@@ -13,8 +13,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.config import START_DATE, DetectionConfig
+from ringwatch.plans import star
 from ringwatch.plans.scoring import first_pass_builders, score_accounts
-from ringwatch.plans.star import Star, build_star
 from ringwatch.session import materialize
 from ringwatch.sources import tables
 from ringwatch.sources.graph import scan_transactions
@@ -84,6 +84,33 @@ class PaymentRun:
         return score_accounts(self.graph, self.accounts, self.weights, self.config, self.signals)
 
     @cached_property
-    def star(self) -> Star:
-        """The four star tables, derived from the scored accounts and the graph."""
-        return build_star(self.scored, self.graph, START_DATE)
+    def star(self) -> RunStar:
+        """The four star tables, each built when it is first asked for."""
+        return RunStar(self)
+
+
+class RunStar:
+    """The tables of ``Star`` for a run. Only the account dimension needs the detectors."""
+
+    def __init__(self, run: PaymentRun):
+        self._run = run
+
+    @cached_property
+    def _conformed(self) -> DataFrame:
+        return star.conform_transactions(self._run.graph)
+
+    @cached_property
+    def dim_account(self) -> DataFrame:
+        return star.dim_account(self._run.scored)
+
+    @cached_property
+    def dim_transaction_type(self) -> DataFrame:
+        return star.dim_transaction_type(self._conformed)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return star.dim_date(self._conformed, START_DATE)
+
+    @cached_property
+    def fact_transactions(self) -> DataFrame:
+        return star.fact_transactions(self._conformed, START_DATE)

@@ -35,12 +35,11 @@ ARRIVAL_DISORDER = "6 hours"
 
 
 def payment_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Payments read as a stream from the ``payments`` Parquet files under ``root``."""
+    """Payments read as a stream from the ``payments`` table under ``root``, one file or a folder of files."""
     return (
         spark.readStream.schema(schemas.PAYMENTS)
-        .option("pathGlobFilter", "payments*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root)
+        .parquet(f"{root.rstrip('/')}/payments*.parquet")
     )
 
 
@@ -48,9 +47,8 @@ def page_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> D
     """Raw extract pages read as a stream, with the declared all-text schema."""
     return (
         spark.readStream.schema(schemas.PAYMENT_PAGES)
-        .option("pathGlobFilter", "payment_pages*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root)
+        .parquet(f"{root.rstrip('/')}/payment_pages*.parquet")
     )
 
 
