@@ -33,6 +33,7 @@ PASSAGE = 64 * BLOCK
 SAMPLED_SHARE = 0.01
 SAMPLED_CHARACTERS = 4_000_000
 PASSAGES_PER_SHARD = 1_000
+LEAST_STEPS = 1_500  # a small table's passages are read again until there are so many steps, 10 times at most
 ROUNDS = ((0.004, 2), (0.0015, 1))  # learning rate, passes over the passages
 ADDED = 0.1
 # Words with at least this share of all tokens are sent to every task: five
@@ -89,8 +90,8 @@ def training_statistics(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             stream, start, length = own.stream(1)
             inside = np.ones(len(stream) - 1, bool)
             inside[start - 1] = False
-            key, n = np.unique(stream[:-1][inside] * (SUBWORDS + 1) + stream[1:][inside], return_counts=True)
-            pairs.append(pd.Series(n, index=key))
+            counted = pa.array(stream[:-1][inside] * (SUBWORDS + 1) + stream[1:][inside]).value_counts()
+            pairs.append(pd.Series(counted.field("counts").to_numpy(), index=counted.field("values").to_numpy()))
             if len(words) == 8:
                 words, pairs = [_merged(words)], [_merged(pairs)]
             passages = np.lib.stride_tricks.sliding_window_view(stream, PASSAGE + BLOCK + 1)[::PASSAGE] if len(stream) > PASSAGE + BLOCK else []
@@ -161,12 +162,14 @@ def _trained(passages: DataFrame, symbols: np.ndarray, pairs: PairChances) -> di
     weights = initial_weights()
     shapes = {name: w.shape for name, w in weights.items()}
     context = passages.sparkSession.sparkContext
-    shards = max(1, passages.count() // PASSAGES_PER_SHARD)
+    count = passages.count()
+    shards = max(1, count // PASSAGES_PER_SHARD)
+    again = min(10, max(1, LEAST_STEPS // max(1, 3 * count)))
     dealt = passages.repartition(shards, F.xxhash64("ids"))
     for rate, passes in ROUNDS:
         start = context.broadcast((weights, symbols, pairs))
 
-        def learn(batches: Iterator[pa.RecordBatch], start=start, rate=rate, passes=passes) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], start=start, rate=rate, passes=passes * again) -> Iterator[pa.RecordBatch]:
             weights, symbols, pairs = start.value
             trainer = Trainer(AttentionModel(pairs, {k: w.copy() for k, w in weights.items()}), rate)
             for batch in batches:

@@ -25,6 +25,9 @@ from ringwatch.llm.texts import chunks, collected, hash_words, packed, split_wor
 from ringwatch.session import materialize
 
 ORDER = 5
+# Text read at a time, and distinct n-grams that a task holds before it passes them on.
+CHUNK_BYTES = 1 << 20
+HELD_NGRAMS = 200_000
 # The model holds at most this many n-grams; with more, the rarest go.
 MOST_NGRAMS = 2_000_000
 
@@ -88,7 +91,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in chunks(batches):
+        for batch in chunks(batches, CHUNK_BYTES):
             chars = _Characters(batch)
             plain = (10 * chars.count(_IS_SYMBOL) <= chars.count(_IS_SPACE)) & (chars.count(_IS_CAPITAL) <= chars.count(_IS_SMALL))
             batch = batch.filter(pa.array(plain))
@@ -110,6 +113,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             both = held.index.get_indexer(new.index)
             held.iloc[both[both >= 0], -1] += new["n"].to_numpy()[both >= 0]
             held = pd.concat([held, new[both < 0]])
+            if len(held) > HELD_NGRAMS:
+                yield pa.RecordBatch.from_pandas(held, preserve_index=False)
+                held = None
         if held is not None:
             yield pa.RecordBatch.from_pandas(held, preserve_index=False)
 
@@ -180,7 +186,7 @@ def fit_model(counts: DataFrame) -> NgramModel:
             lower = np.exp2(value)
         chance = (amount - discount) / total[group] + spare[group] * lower
         sort = np.argsort(gram)
-        grams.append((gram[sort], np.log2(chance[sort])))
+        grams.append((gram[sort], np.log2(chance[sort]).astype(np.float32)))
         contexts.append((own, np.log2(spare)))
     return NgramModel(grams, contexts)
 
@@ -234,7 +240,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     model = rows.sparkSession.sparkContext.broadcast(fit_model(count_ngrams(rows)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, CHUNK_BYTES):
             chars = _Characters(batch)
             at, grams = chars.grams()
             coded = pa.array(grams).dictionary_encode()

@@ -76,11 +76,6 @@ def recompress(words: np.ndarray, text: np.ndarray, rounds: int = ROUNDS) -> tup
     return name, text, low, high
 
 
-def _first(keys: np.ndarray) -> np.ndarray:
-    """Places of the first occurrence of each key, in order of place."""
-    return np.sort(np.unique(keys, return_index=True)[1])
-
-
 class _Block:
     """The words of one block of texts, and the questions it asks of all others."""
 
@@ -90,11 +85,13 @@ class _Block:
         self.hashes = hash_words(self.words.distinct)[self.words.codes]
         self.text = self.words.text_of
         name, text, self.low, self.high = recompress(self.hashes, self.text)
-        self.name = name
-        own = pd.DataFrame({"name": name, "doc": doc_ids[text]}).drop_duplicates()
-        shared = own["name"].duplicated(keep=False).to_numpy()
-        self.shared_here = np.unique(own["name"].to_numpy()[shared])
-        self.asked_names = name[_first(name)]
+        self.name, self.name_text = name, text
+        self.asked_names = name[~pd.Series(name).duplicated().to_numpy()]
+
+    def shared_names(self) -> np.ndarray:
+        """Names that two documents of this block have."""
+        own = pd.DataFrame({"name": self.name, "doc": self.doc_ids[self.name_text]}).drop_duplicates()["name"]
+        return own[own.duplicated()].unique()
 
     def windows(self, shared: np.ndarray) -> None:
         """Find the windows that may repeat, given which of ``asked_names`` are shared."""
@@ -224,7 +221,7 @@ def repeated_passages_removed(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 block = block_of(batch, k)
-                keys = np.concatenate([block.asked_names, block.shared_here])
+                keys = np.concatenate([block.asked_names, block.shared_names()])
                 yield _deal(batch["block"][k].as_py(), keys, len(block.asked_names), buckets, [keys.astype(np.uint32)])
 
     def ask_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

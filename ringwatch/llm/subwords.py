@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
+from array import array
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -28,7 +29,11 @@ class SubwordEncoder:
         with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._fast = tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._exact = Tokenizer.from_file(os.path.join(folder, f"{VOCABULARY}.json"))
+        self._file = os.path.join(folder, f"{VOCABULARY}.json")
+
+    @cached_property
+    def _exact(self) -> Tokenizer:
+        return Tokenizer.from_file(self._file)
 
     def encode(self, text: str) -> list[int]:
         if END_OF_TEXT in text or _RARE.search(text):
@@ -47,27 +52,27 @@ def encoder(folder: str) -> SubwordEncoder:
 
 
 class WordEncoder:
-    """Ids of words that follow a space; frequent words are encoded once for a process."""
+    """Ids of words that follow a space; words met lately are remembered."""
 
     MOST = 400_000
 
     def __init__(self, folder: str):
         self._encoder = encoder(folder)
-        self._known: dict[str, np.ndarray] = {}
+        self._new: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words one after another, and the number of ids of each word."""
-        known, new = self._known, self._encoder.encode_word
-        if len(known) > self.MOST:
-            known.clear()
-        found = []
+        if len(self._new) > self.MOST:
+            self._new, self._old = {}, self._new
+        new, old, encode, found = self._new, self._old, self._encoder.encode_word, []
         for word in words:
-            ids = known.get(word)
+            ids = new.get(word)
             if ids is None:
-                ids = known[word] = np.array(new(word), np.uint16)
+                ids = new[word] = old.get(word) or array("H", encode(word)).tobytes()
             found.append(ids)
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return (np.concatenate(found) if found else np.zeros(0, np.uint16)), counts
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        return np.frombuffer(b"".join(found), np.uint16), counts
 
 
 @lru_cache(maxsize=2)

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 WHITE = " \t\n\x0b\x0c\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and every other column inside ``rest``, so that no name can clash."""
+    """``doc_id``, ``text`` and every other column inside ``rest``, so that no name can clash.
+
+    Whole texts are long rows, so the session passes them to Python a thousand at a time.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     other = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     rest = F.struct(*other) if other else F.struct(F.lit(None).cast("int").alias("none"))
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", rest.alias("rest"))
@@ -37,13 +41,13 @@ def unpacked(df: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds a few MB of text; a longer text comes alone."""
+def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``most`` bytes of text; a longer text comes alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(size, dtype=np.int64) // CHUNK_BYTES
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(size, dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(a, b - a)

@@ -27,6 +27,7 @@ TABLES = 14
 PROJECTIONS = 4
 CELL = 1.0
 BLOCK = 1024
+ROWS_PER_GROUP = 20_000
 
 
 def _cells(unit: np.ndarray, seed: int) -> np.ndarray:
@@ -74,7 +75,7 @@ def distinct_vectors(prepared: DataFrame) -> DataFrame:
 
 
 def bucket_links(distinct: DataFrame) -> DataFrame:
-    """Exact links found in the buckets: ``a``, ``b`` connect, ``n`` counts a's linked copies (b null).
+    """Exact links found in the buckets: ``a`` and ``b`` connect (n = 0), or a has ``n`` near vectors.
 
     Crowded buckets are split into blocks that meet pair by pair. A pair that
     already shares a bucket of an earlier table is left to that table, so
@@ -92,45 +93,40 @@ def bucket_links(distinct: DataFrame) -> DataFrame:
     )
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        table, x, y = int(pdf["table"].iloc[0]), int(pdf["x"].iloc[0]), int(pdf["y"].iloc[0])
-        left = pdf[pdf["own"] == x]
-        right = pdf[pdf["own"] == y]
+        vectors, cells = np.empty(len(pdf), object), np.array(pdf["cells"].tolist())
+        vectors[:] = pdf["vector"].to_list()
+        own, first, copies = (pdf[c].to_numpy() for c in ("own", "first", "copies"))
         out = []
-        if len(left) and len(right):
-            width = left["vector"].map(len).to_numpy()
-            for size in set(width):
-                a, b = left[width == size], right[right["vector"].map(len).to_numpy() == size]
-                if len(a) and len(b):
-                    out.append(_linked(a, b, table, x == y))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "n": []})
+        for (_, _, table, _, x, y), at in pdf.groupby([pdf["vector"].map(len), *key]).indices.items():
+            left, right = at[own[at] == x], at[own[at] == y]
+            if len(left) and len(right):
+                sides = [(np.array(vectors[k].tolist()), cells[k], first[k], copies[k]) for k in (left, right)]
+                out += _linked(*sides, int(table), x == y)
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
+        return pd.DataFrame(dict(zip(("a", "b", "n"), columns, strict=True)))
 
     key = ["label", "table", "cell", "x", "y"]
-    return sent.groupBy(*key).applyInPandas(compare, "a bigint, b bigint, n bigint")
+    groups = max(1, distinct.count() * TABLES // ROWS_PER_GROUP)
+    return sent.groupBy(F.pmod(F.xxhash64(*key), F.lit(groups))).applyInPandas(compare, "a bigint, b bigint, n bigint")
 
 
-def _linked(a: pd.DataFrame, b: pd.DataFrame, table: int, same: bool) -> pd.DataFrame:
-    u, v = (np.array(p["vector"].tolist()) for p in (a, b))
+def _linked(left: tuple, right: tuple, table: int, same: bool) -> list[tuple[np.ndarray, ...]]:
+    """Links (a, b, 0) that connect what is near, and counts (a, 0, n) of near vectors, copies included."""
+    (u, cells_a, id_a, copies_a), (v, cells_b, id_b, copies_b) = left, right
     u, v = (m / np.abs(m).max(1, keepdims=True) for m in (u, v))
     near = (u / np.linalg.norm(u, axis=1, keepdims=True)) @ (v / np.linalg.norm(v, axis=1, keepdims=True)).T >= LEAST_COSINE
     if same:
         np.fill_diagonal(near, False)
     i, j = np.nonzero(near)
-    if table:
-        cells_a, cells_b = (np.array(p["cells"].tolist())[:, :table] for p in (a, b))
-        fresh = np.ones(len(i), bool)
-        for k in range(table):
-            fresh &= cells_a[i, k] != cells_b[j, k]
-        i, j = i[fresh], j[fresh]
+    fresh = (cells_a[i, :table] != cells_b[j, :table]).all(1)
+    i, j = i[fresh], j[fresh]
     if not len(i):
-        return pd.DataFrame({"a": [], "b": [], "n": []})
-    id_a, id_b = a["first"].to_numpy(), b["first"].to_numpy()
-    counts = [pd.DataFrame({"a": id_a, "n": np.bincount(i, b["copies"].to_numpy()[j], len(a))})]
-    if not same:
-        counts.append(pd.DataFrame({"a": id_b, "n": np.bincount(j, a["copies"].to_numpy()[i], len(b))}))
-    n = pd.concat(counts)
+        return []
     x, y = _forest(id_a[i], id_b[j])
-    links = pd.DataFrame({"a": x, "b": y, "n": 0})
-    return pd.concat([links, n[n["n"] > 0].assign(b=None)]).astype({"a": "Int64", "b": "Int64", "n": "Int64"})
+    out = [(x, y, np.zeros(len(x), np.int64))]
+    for ids, n in [(id_a, np.bincount(i, copies_b[j], len(id_a)))] + [(id_b, np.bincount(j, copies_a[i], len(id_b)))] * (not same):
+        out.append((ids[n > 0], np.zeros((n > 0).sum(), np.int64), n[n > 0].astype(np.int64)))
+    return out
 
 
 def linked_vectors(vectors: DataFrame) -> DataFrame:
@@ -143,8 +139,8 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     rows = _prepared(vectors)
     distinct = materialize(distinct_vectors(rows))
     found = materialize(bucket_links(distinct))
-    counts = found.where("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
-    groups = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "first")
+    counts = found.where("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
+    groups = connected_components(found.where("n = 0").select("a", "b")).withColumnRenamed("node", "first")
     classes = (
         distinct.select("label", "vector", "first", "copies")
         .join(counts, "first", "left")
