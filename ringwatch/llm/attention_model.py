@@ -68,6 +68,11 @@ def initial_weights(seed: int = 0) -> dict[str, np.ndarray]:
     }
 
 
+def _windows(x: np.ndarray) -> np.ndarray:
+    """Each block's rows after those of the block before it, as a view of all rows."""
+    return np.lib.stride_tricks.sliding_window_view(x, 2 * BLOCK, axis=0)[::BLOCK].transpose(0, 2, 1)
+
+
 _CAUSAL = (np.arange(2 * BLOCK) <= np.arange(BLOCK, 2 * BLOCK)[:, None]).astype(np.float32)
 
 
@@ -86,19 +91,18 @@ class AttentionModel:
         w, flat = self.weights, ids.ravel()
         x = w["now"].take(flat, 0)
         x[1:] += w["before"].take(flat[:-1], 0)
-        x = x.reshape(-1, BLOCK, WIDTH)
-        late, early = x[1:], x[:-1]
-        q = late @ w["match"]
-        u = np.empty((len(late), BLOCK, 2 * BLOCK), np.float32)
-        np.matmul(q, early.transpose(0, 2, 1), out=u[:, :, :BLOCK])
-        np.matmul(q, late.transpose(0, 2, 1), out=u[:, :, BLOCK:])
+        late, near = x[BLOCK:], _windows(x)
+        q = (late @ w["match"]).reshape(-1, BLOCK, WIDTH)
+        u = q @ near.transpose(0, 2, 1)
         u += w["place"] + 1
         a = _power(u if not self.training else u.copy())
         a *= _CAUSAL
-        a /= a.sum(2, keepdims=True)
-        c = a[:, :, :BLOCK] @ early
-        c += a[:, :, BLOCK:] @ late
-        seen = late.reshape(-1, WIDTH) + c.reshape(-1, WIDTH) @ w["mix"]
+        total = (a.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32)).reshape(-1, BLOCK, 1)
+        c = a @ near
+        c /= total
+        if self.training:
+            a /= total
+        seen = late + c.reshape(-1, WIDTH) @ w["mix"]
         up = seen @ w["up"]
         np.maximum(up, 0, out=up)
         return x, q, u, a, c, seen, up, seen + up @ w["down"]
@@ -157,29 +161,29 @@ class AttentionModel:
         self.training = True
         w = self.weights
         x, q, u, a, c, seen, up, h = self._hidden(ids)
-        late, early = x[1:], x[:-1]
+        near = _windows(x)
         _, dh, d_group, d_inside = self._scores(h, ids[1:].ravel(), targets.ravel())
         self.training = False
         d_up = (dh @ w["down"].T) * (up > 0)
         d_seen = dh + d_up @ w["up"].T
         dc = (d_seen @ w["mix"].T).reshape(c.shape)
-        da = np.concatenate([dc @ early.transpose(0, 2, 1), dc @ late.transpose(0, 2, 1)], 2)
+        da = dc @ near.transpose(0, 2, 1)
         du = np.where(u > LEAST, 8 * a * (da - (da * a).sum(2, keepdims=True)) / np.maximum(u, LEAST), 0)
-        dq = du[:, :, :BLOCK] @ early + du[:, :, BLOCK:] @ late
+        dq = (du @ near).reshape(-1, WIDTH)
+        d_near = du.transpose(0, 2, 1) @ q + a.transpose(0, 2, 1) @ dc
         dx = np.zeros_like(x)
-        dx[1:] += d_seen.reshape(late.shape) + dq @ w["match"].T + du[:, :, BLOCK:].transpose(0, 2, 1) @ q + a[:, :, BLOCK:].transpose(0, 2, 1) @ dc
-        dx[:-1] += du[:, :, :BLOCK].transpose(0, 2, 1) @ q + a[:, :, :BLOCK].transpose(0, 2, 1) @ dc
-        flat, dx = ids.ravel(), dx.reshape(-1, WIDTH)
+        dx[BLOCK:] += d_seen + dq @ w["match"].T + d_near[:, BLOCK:].reshape(-1, WIDTH)
+        dx[:-BLOCK] += d_near[:, :BLOCK].reshape(-1, WIDTH)
+        flat = ids.ravel()
         now, before = np.zeros_like(w["now"]), np.zeros_like(w["before"])
         np.add.at(now, flat, dx)
         np.add.at(before, flat[:-1], dx[1:])
-        rows = lambda m: m.reshape(-1, WIDTH)
         found = {
             "now": now,
             "before": before,
             "place": du.sum(0),
-            "match": rows(late).T @ rows(dq),
-            "mix": rows(c).T @ d_seen,
+            "match": x[BLOCK:].T @ dq,
+            "mix": c.reshape(-1, WIDTH).T @ d_seen,
             "up": seen.T @ d_up,
             "down": up.T @ dh,
             "group": d_group,

@@ -30,6 +30,7 @@ from ringwatch.session import materialize
 SUBWORDS = 50_257
 SEPARATOR = SUBWORDS  # stands before and after every text
 PASSAGE = 64 * BLOCK
+TOGETHER = 256  # blocks scored at a time, few enough for the processor's cache
 SAMPLED_SHARE = 0.01
 SAMPLED_CHARACTERS = 4_000_000
 PASSAGES_PER_SHARD = 1_000
@@ -49,29 +50,66 @@ def held_out(doc_ids: list) -> np.ndarray:
 
 
 class _Subwords:
-    """Lower-case words of a few texts and their subword ids, with a separator around each text."""
+    """Lower-case words of a few texts and the subword ids of each distinct word.
+
+    One number past the words stands for the separator, which has its own id.
+    """
 
     def __init__(self, texts: pa.Array, tokenizer_dir: str):
         self.words = split_words(texts, lower=True)
         self.hashes = hash_words(self.words.distinct)
         ids, counts = word_encoder(tokenizer_dir).encode(self.words.distinct)
-        size = counts[self.words.codes]
-        start = (np.cumsum(counts) - counts)[self.words.codes]
-        ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        self.ids = ids[np.arange(total) + np.repeat(start - (ends - size), size)].astype(np.int64) if total else np.zeros(0, np.int64)
-        self.counts = sum_by_text(size, self.words.counts)
-
-    def stream(self, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self.pieces = np.append(ids, np.uint16(SEPARATOR))
+        self.sizes = np.append(counts, 1)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def ids(self, codes: np.ndarray) -> np.ndarray:
+        """Subword ids of words given by number, one after another."""
+        ends = pa.array(np.append(self.starts, len(self.pieces)).astype(np.int32))
+        return pa.ListArray.from_arrays(ends, pa.array(self.pieces)).take(pa.array(codes)).flatten().to_numpy()
+
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts in whole blocks, each after a block of separators; starts and lengths (with the end) of the texts."""
-        length = self.counts + 1
-        room = block + -(-length // block) * block
-        start = np.cumsum(room) - room + block
+        codes, counts = self.words.codes, self.words.counts
+        size = sum_by_text(self.sizes[codes], counts)
+        length = size + 1
+        room = BLOCK + -(-length // BLOCK) * BLOCK
+        start = np.cumsum(room) - room + BLOCK
         out = np.full(int(room.sum()) + 1, SEPARATOR)
-        inner = np.arange(len(self.ids)) + np.repeat(start + 1 - (np.cumsum(self.counts) - self.counts), self.counts)
-        out[inner] = self.ids
+        out[np.arange(int(size.sum())) + np.repeat(start + 1 - (np.cumsum(size) - size), size)] = self.ids(codes)
         return out, start, length
 
+    def sequence(self) -> np.ndarray:
+        """Words by number, with a separator before the first text and after each."""
+        counts = self.words.counts
+        out = np.full(len(self.words.codes) + len(counts) + 1, len(self.hashes))
+        out[np.arange(len(self.words.codes)) + np.repeat(np.arange(1, len(counts) + 1), counts)] = self.words.codes
+        return out
+
+    def pairs(self, sequence: np.ndarray, times: np.ndarray) -> pd.Series:
+        """How often each id follows each other id: once per word met inside words, and between neighbours."""
+        first, last = self.pieces[self.starts].astype(np.int64), self.pieces[self.starts + self.sizes - 1].astype(np.int64)
+        between = pa.array(last[sequence[:-1]] * (SUBWORDS + 1) + first[sequence[1:]]).value_counts()
+        inside = np.ones(len(self.pieces), bool)
+        inside[self.starts] = False
+        at = np.flatnonzero(inside)
+        within = self.pieces[at - 1].astype(np.int64) * (SUBWORDS + 1) + self.pieces[at]
+        keys = np.concatenate([between.field("values").to_numpy(), within])
+        counts = np.concatenate([between.field("counts").to_numpy(), np.repeat(times, self.sizes[:-1] - 1)])
+        return _merged([pd.Series(counts, index=keys)])
+
+    def passages(self, sequence: np.ndarray, share: float) -> list[bytes]:
+        """Ids of passages chosen by a checksum of their first words; all of a short chunk, repeated to full length."""
+        whole = PASSAGE + BLOCK + 1
+        ends = np.cumsum(self.sizes[sequence])
+        if ends[-1] < whole:
+            return [np.resize(self.ids(sequence), whole).tobytes()]
+        hashes = np.append(self.hashes, np.uint64(0))
+        begins = np.searchsorted(ends, np.arange(0, ends[-1] - whole + 1, PASSAGE), "right")
+        chosen = [b for b in begins if zlib.crc32(hashes[sequence[b : b + BLOCK]].tobytes()) < share * 2**32]
+        found = (self.ids(sequence[b : b + whole])[:whole] for b in chosen)
+        return [ids.tobytes() for ids in found if len(ids) == whole]
+
 
 def training_statistics(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """kind, key, n, ids: counts of word hashes and subword pairs by task, and sampled passages."""
@@ -86,18 +124,12 @@ def training_statistics(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             if not batch.num_rows:
                 continue
             own = _Subwords(batch["text"], tokenizer_dir)
-            words.append(pd.Series(np.bincount(own.words.codes, minlength=len(own.hashes)), index=own.hashes))
-            stream, start, length = own.stream(1)
-            inside = np.ones(len(stream) - 1, bool)
-            inside[start - 1] = False
-            counted = pa.array(stream[:-1][inside] * (SUBWORDS + 1) + stream[1:][inside]).value_counts()
-            pairs.append(pd.Series(counted.field("counts").to_numpy(), index=counted.field("values").to_numpy()))
+            times, sequence = np.bincount(own.words.codes, minlength=len(own.hashes)), own.sequence()
+            words.append(pd.Series(times, index=own.hashes))
+            pairs.append(own.pairs(sequence, times))
             if len(words) == 8:
                 words, pairs = [_merged(words)], [_merged(pairs)]
-            passages = np.lib.stride_tricks.sliding_window_view(stream, PASSAGE + BLOCK + 1)[::PASSAGE] if len(stream) > PASSAGE + BLOCK else []
-            chosen = [p.astype(np.uint16).tobytes() for p in passages if zlib.crc32(p.tobytes()) < share * 2**32]
-            if len(stream) <= PASSAGE + BLOCK:
-                chosen = [np.resize(stream, PASSAGE + BLOCK + 1).astype(np.uint16).tobytes()]
+            chosen = own.passages(sequence, share)
             if chosen:
                 yield _statistics(PASSAGES, np.zeros(len(chosen), np.int64), np.zeros(len(chosen), np.int64), chosen)
         for kind, parts in ((WORD, words), (PAIR, pairs)):
@@ -131,12 +163,13 @@ class LanguageModel:
 
     def log10_chances(self, own: _Subwords) -> np.ndarray:
         """log10 of the chance of each text, its end included."""
-        stream, start, length = own.stream(BLOCK)
+        stream, start, length = own.blocks()
         ids = self.symbols[stream]
         rows, targets = ids[:-1].reshape(-1, BLOCK), ids[1:].reshape(-1, BLOCK)
         chance = np.zeros(rows.shape)
-        for k in range(0, len(rows) - 1, 1024):
-            chance[k + 1 : k + 1025] = self.attention.log_chance(rows[k : k + 1025], targets[k + 1 : k + 1025])
+        for k in range(0, len(rows) - 1, TOGETHER):
+            end = k + 1 + TOGETHER
+            chance[k + 1 : end] = self.attention.log_chance(rows[k:end], targets[k + 1 : end])
         places = np.arange(int(length.sum())) + np.repeat(start - (np.cumsum(length) - length), length)
         value = chance.ravel()[places] + self.rest[stream[places + 1]]
         return sum_by_text(value, length) / np.log(10)
