@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringwatch.plans.run import PaymentRun
 from ringwatch.session import scratch_path
 from ringwatch.sources import tables
-from ringwatch.streaming import closing
+from ringwatch.streaming import alerts, closing
 from ringwatch.streaming import payments as streams
 
 
@@ -39,12 +39,6 @@ def stream_page_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(streams.PAGE_TABLE).parquet(target)
 
 
-def _run(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    target, checkpoint = _folders(spark, name)
-    streams.run_to_table(df, target, checkpoint)
-    return spark.read.schema(df.schema).parquet(target)
-
-
 def stream_fan_in_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Fan-in alerts raised once each step has closed."""
     state, checkpoint = _folders(spark, "fan_in_alerts")
@@ -53,19 +47,26 @@ def stream_fan_in_alerts(spark: SparkSession, root: str) -> DataFrame:
         streams.payment_stream(spark, root), lambda df, i: closing.fan_in_batch(df, i, accounts, state), checkpoint
     )
     q.awaitTermination()
+    closing.close_fan_in(spark, state)
     return closing.read_fan_in_alerts(spark, state)
 
 
+def _pair_alerts(spark: SparkSession, root: str, name: str, rule: alerts.PairRule) -> DataFrame:
+    state, checkpoint = _folders(spark, name)
+    accounts = tables.read_accounts(spark, root)
+    payments = streams.payment_stream(spark, root)
+    closing.start(payments, lambda df, i: alerts.pair_batch(df, i, accounts, rule, state), checkpoint).awaitTermination()
+    return alerts.read_pairs(spark, rule, state)
+
+
 def stream_drain_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Drain pairs detected among arriving payments."""
-    alerts = streams.drain_alerts(streams.payment_stream(spark, root), tables.read_accounts(spark, root))
-    return _run(spark, "drain_alerts", alerts)
+    return _pair_alerts(spark, root, "drain_alerts", alerts.DRAIN)
 
 
 def stream_transfer_cashout_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Transfer-then-cash-out pairs detected among arriving payments."""
-    alerts = streams.transfer_cashout_alerts(streams.payment_stream(spark, root), tables.read_accounts(spark, root))
-    return _run(spark, "transfer_cashout_alerts", alerts)
+    return _pair_alerts(spark, root, "transfer_cashout_alerts", alerts.TRANSFER_CASHOUT)
 
 
 def stream_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -75,11 +76,14 @@ def stream_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
         streams.payment_stream(spark, root), lambda df, i: closing.hourly_volume_batch(df, i, state), checkpoint
     )
     q.awaitTermination()
+    closing.close_hours(spark, state)
     return closing.read_hourly_volume(spark, state)
 
 
 def stream_high_risk_payments(spark: SparkSession, root: str) -> DataFrame:
     """Arriving payments from accounts that score above 10 in the latest scores."""
     dim_account = PaymentRun.open(spark, root).star.dim_account
-    flagged = streams.high_risk_payments(streams.payment_stream(spark, root), dim_account)
-    return _run(spark, "high_risk_payments", flagged)
+    state, checkpoint = _folders(spark, "high_risk_payments")
+    payments = streams.payment_stream(spark, root)
+    closing.start(payments, lambda df, i: alerts.high_risk_batch(df, i, dim_account, state), checkpoint).awaitTermination()
+    return alerts.read_high_risk(spark, state)

@@ -1,36 +1,40 @@
-"""Per-hour streaming reports that emit each step once, when the step closes.
+"""Per-hour streaming reports that emit each step when the step closes.
 
 A step closes on the arrival clock: once payments loaded later than
-``end of hour + lateness`` (plus a margin for arrival disorder) have been seen,
-no further payment of that step can count. Each micro-batch, inside
-``foreachBatch``:
+``end of hour + lateness`` have been seen, no payment still to be loaded can
+count. Each micro-batch, inside ``foreachBatch``:
 
 1. records the latest ``loaded_at`` it saw (the arrival clock),
 2. files the rows that count into a state table partitioned by day,
-3. finds the steps the clock has now passed that were not closed before,
-4. aggregates just those steps, reading only their days' folders, writes
-   their report rows and marks them closed.
+3. finds the steps the clock has now passed, and the closed steps that got more rows,
+4. aggregates just those steps, reading only their days' folders, and writes
+   their report rows.
+
+With payments in the order they were loaded, every step is written once. A
+payment that counts but is read after its step closed, as happens with a
+backlog whose files are in no order, leads to a corrected row; readers take
+the latest row of each step. When the input ends, ``close_*`` writes the steps
+still open.
 
 Every write goes to a ``batch=<id>`` folder of its table and overwrites it, so
 a batch replayed after a failure replaces its own output instead of adding to
-it; "already closed" ignores the replayed batch's own folder. All the work is
-Spark SQL on the batch and on pruned partitions of the state tables, so it
-runs on the executors with no per-group Python.
+it. All the work is Spark SQL on the batch and on pruned partitions of the
+state tables.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.functions.columns import event_hour_end, nan_to_null
+from ringwatch.functions.columns import event_hour_end, money_total, nan_to_null
 
-# How far arrivals may run out of loaded_at order before the clock trusts them.
-ARRIVAL_DISORDER_HOURS = 6
+# The folder of what is written when the input ends; every later batch overrides it.
+AT_END = -1
 
 
-def _folder(base: str, table: str, batch_id: int) -> str:
+def batch_folder(base: str, table: str, batch_id: int) -> str:
     return f"{base}/{table}/batch={batch_id}"
 
 
@@ -39,18 +43,18 @@ def _day(step: str = "step"):
     return F.floor((F.col(step) - 1) / 24).cast("int")
 
 
-def _file_by_day(rows: DataFrame, path: str) -> None:
-    """Write state rows one folder per day, one file per day per batch."""
-    rows.withColumn("day", _day()).repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+def file_by_day(rows: DataFrame, path: str) -> None:
+    """Write state rows one folder per day, with each step's rows in one file per batch."""
+    rows.withColumn("day", _day()).repartition("day", "step").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
-def _rows_of(filed: DataFrame, steps: DataFrame) -> DataFrame:
+def rows_of_steps(filed: DataFrame, steps: DataFrame) -> DataFrame:
     """The filed rows of the given steps, reading only the day folders they fall in."""
     days = steps.select(_day().alias("day")).distinct()
     return filed.join(days, "day", "left_semi").join(steps, "step", "left_semi")
 
 
-def _read(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame | None:
+def read_state(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(f"{schema}, batch long").parquet(f"{base}/{table}")
     except AnalysisException:
@@ -60,29 +64,36 @@ def _read(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame
 def _tick_clock(batch: DataFrame, base: str, batch_id: int):
     """Record this batch's latest arrival and return the clock over all batches so far."""
     spark = batch.sparkSession
-    batch.agg(F.max("loaded_at").alias("seen")).write.mode("overwrite").parquet(_folder(base, "clock", batch_id))
-    return _read(spark, base, "clock", "seen timestamp").agg(F.max("seen")).first()[0]
+    batch.agg(F.max("loaded_at").alias("seen")).write.mode("overwrite").parquet(batch_folder(base, "clock", batch_id))
+    return read_state(spark, base, "clock", "seen timestamp").agg(F.max("seen")).first()[0]
+
 
+def _due(spark: SparkSession, base: str, batch_id: int, state: str, passed: Column) -> DataFrame:
+    """Steps to report now: open steps that have ``passed``, and closed steps with new rows; marks them closed.
 
-def _newly_closed(spark: SparkSession, base: str, batch_id: int, state: str, clock, close_hours: int) -> DataFrame:
-    """Steps with filed rows whose closing time the clock has passed and that were not closed before."""
-    filed = _read(spark, base, state, "step int")
-    if filed is None or clock is None:
+    The marks are only trusted once a later batch runs, so they may be written first.
+    """
+    if batch_id != AT_END:
+        filed = spark.read.schema("step int").parquet(batch_folder(base, state, batch_id))
+        filed.distinct().write.mode("overwrite").parquet(batch_folder(base, "steps", batch_id))
+    steps = read_state(spark, base, "steps", "step int")
+    if steps is None:
         return spark.createDataFrame([], "step int")
-    limit = F.lit(clock) - F.expr(f"INTERVAL {ARRIVAL_DISORDER_HOURS} HOURS")
-    ready = (
-        filed.select("step")
-        .distinct()
-        .where(event_hour_end("step") + F.expr(f"INTERVAL {close_hours} HOURS") <= limit)
-    )
-    done = _read(spark, base, "closed", "step int")
-    if done is not None:
-        ready = ready.join(done.where(F.col("batch") != batch_id).select("step"), "step", "left_anti")
-    return ready
+    steps = steps.groupBy("step").agg(F.max(F.col("batch") == batch_id).alias("fresh"))
+    closed = read_state(spark, base, "closed", "step int")
+    if closed is None:
+        due = steps.where(passed)
+    else:
+        before = closed.where(F.col("batch") != batch_id).select("step", F.lit(True).alias("closed")).distinct()
+        due = steps.join(before, "step", "left").where(F.when(F.col("closed"), F.col("fresh")).otherwise(passed))
+    rows = due.select("step").persist()
+    rows.write.mode("overwrite").parquet(batch_folder(base, "closed", batch_id))
+    return rows
 
 
-def _mark_closed(steps: DataFrame, base: str, batch_id: int) -> None:
-    steps.write.mode("overwrite").parquet(_folder(base, "closed", batch_id))
+def _passed(clock, hours: int) -> Column:
+    """Whether the arrival clock is more than ``hours`` past the end of a step."""
+    return event_hour_end("step") + F.expr(f"INTERVAL {hours} HOURS") < F.lit(clock).cast("timestamp")
 
 
 # ---------------------------------------------------------------- fan-in
@@ -108,28 +119,37 @@ def fan_in_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, base: str
         .select("step", F.col("nameDest").alias("account_id"), "nameOrig")
         .distinct()
     )
-    _file_by_day(counted, _folder(base, "senders", batch_id))
-    closing = _newly_closed(spark, base, batch_id, "senders", clock, lateness_hours)
-    closing = closing.persist()
-    senders = _read(spark, base, "senders", "step int, account_id string, nameOrig string, day int")
+    file_by_day(counted, batch_folder(base, "senders", batch_id))
+    _raise_fan_in(spark, batch_id, base, _passed(clock, lateness_hours), threshold)
+
+
+def _raise_fan_in(spark: SparkSession, batch_id: int, base: str, passed: Column, threshold: int) -> None:
+    due = _due(spark, base, batch_id, "senders", passed)
+    senders = read_state(spark, base, "senders", "step int, account_id string, nameOrig string, day int")
+    if senders is None:
+        return
     alerts = (
-        _rows_of(senders, closing)
+        rows_of_steps(senders, due)
         .select("step", "account_id", "nameOrig")
         .distinct()
         .groupBy("step", "account_id")
         .agg(F.count(F.lit(1)).alias("stepcounter"))
         .where(F.col("stepcounter") > threshold)
     )
-    alerts.write.mode("overwrite").parquet(_folder(base, "alerts", batch_id))
-    _mark_closed(closing, base, batch_id)
-    closing.unpersist()
+    alerts.write.mode("overwrite").parquet(batch_folder(base, "alerts", batch_id))
+    due.unpersist()
+
+
+def close_fan_in(spark: SparkSession, base: str, threshold: int = 22) -> None:
+    """Raise the alerts of steps still open, once no more payments will come."""
+    _raise_fan_in(spark, AT_END, base, F.lit(True), threshold)
 
 
 def read_fan_in_alerts(spark: SparkSession, base: str) -> DataFrame:
-    alerts = _read(spark, base, "alerts", "step int, account_id string, stepcounter long")
+    alerts = read_state(spark, base, "alerts", "step int, account_id string, stepcounter long")
     if alerts is None:
         return spark.createDataFrame([], "step int, account_id string, stepcounter long")
-    return alerts.select("step", "account_id", "stepcounter")
+    return alerts.groupBy("step", "account_id").agg(F.max("stepcounter").alias("stepcounter"))
 
 
 # ---------------------------------------------------------------- hourly volume
@@ -141,7 +161,7 @@ def hourly_volume_batch(batch: DataFrame, batch_id: int, base: str, on_time_hour
     On-time rows (arrived at most ``on_time_hours`` after their hour ended) are
     filed by step; rows arriving later are filed apart as late rows rather than
     dropped. A closing step's row counts its distinct payments and sums their
-    amounts exactly, as whole cents.
+    amounts exactly.
     """
     spark = batch.sparkSession
     clock = _tick_clock(batch, base, batch_id)
@@ -149,43 +169,53 @@ def hourly_volume_batch(batch: DataFrame, batch_id: int, base: str, on_time_hour
         "on_time", F.col("loaded_at") <= event_hour_end("step") + F.expr(f"INTERVAL {on_time_hours} HOURS")
     )
     on_time = rows.where("on_time").select(
-        "step", "tx_id", F.round(nan_to_null("amount") * 100).cast("long").alias("cents")
-    )
-    _file_by_day(on_time.distinct(), _folder(base, "on_time", batch_id))
+        "step", "tx_id", nan_to_null("amount").alias("amount"))
+    file_by_day(on_time.distinct(), batch_folder(base, "on_time", batch_id))
     (
         rows.where(~F.col("on_time"))
         .select("step", "tx_id")
         .distinct()
         .write.mode("overwrite")
-        .parquet(_folder(base, "late", batch_id))
+        .parquet(batch_folder(base, "late", batch_id))
     )
-    closing = _newly_closed(spark, base, batch_id, "on_time", clock, on_time_hours).persist()
-    filed = _read(spark, base, "on_time", "step int, tx_id long, cents long, day int")
+    _report_hours(spark, batch_id, base, _passed(clock, on_time_hours))
+
+
+def _report_hours(spark: SparkSession, batch_id: int, base: str, passed: Column) -> None:
+    due = _due(spark, base, batch_id, "on_time", passed)
+    filed = read_state(spark, base, "on_time", "step int, tx_id long, amount double, day int")
+    if filed is None:
+        return
     totals = (
-        _rows_of(filed, closing)
-        .select("step", "tx_id", "cents")
+        rows_of_steps(filed, due)
+        .select("step", "tx_id", "amount")
         .distinct()
         .groupBy("step")
-        .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("cents").alias("cents"))
+        .agg(F.count(F.lit(1)).alias("tx_count"), money_total("amount").alias("total_amount"))
     )
-    totals.write.mode("overwrite").parquet(_folder(base, "hours", batch_id))
-    _mark_closed(closing, base, batch_id)
-    closing.unpersist()
+    totals.write.mode("overwrite").parquet(batch_folder(base, "hours", batch_id))
+    due.unpersist()
+
+
+def close_hours(spark: SparkSession, base: str) -> None:
+    """Report the hours still open, once no more payments will come."""
+    _report_hours(spark, AT_END, base, F.lit(True))
 
 
 def read_hourly_volume(spark: SparkSession, base: str) -> DataFrame:
     """Closed hours with their late rows counted apart: one row per step having any row."""
-    hours = _read(spark, base, "hours", "step int, tx_count long, cents long")
-    late = _read(spark, base, "late", "step int, tx_id long")
+    hours = read_state(spark, base, "hours", "step int, tx_count long, total_amount double")
+    late = read_state(spark, base, "late", "step int, tx_id long")
     if hours is None:
-        hours = spark.createDataFrame([], "step int, tx_count long, cents long, batch long")
+        hours = spark.createDataFrame([], "step int, tx_count long, total_amount double, batch long")
     if late is None:
         late = spark.createDataFrame([], "step int, tx_id long, batch long")
     late_counts = late.select("step", "tx_id").distinct().groupBy("step").agg(F.count(F.lit(1)).alias("late_rows"))
-    return hours.select("step", "tx_count", "cents").join(late_counts, "step", "full").select(
+    latest = hours.groupBy("step").agg(F.max_by(F.struct("tx_count", "total_amount"), "batch").alias("hour"))
+    return latest.select("step", "hour.*").join(late_counts, "step", "full").select(
         "step",
         F.coalesce(F.col("tx_count"), F.lit(0)).cast("long").alias("tx_count"),
-        (F.coalesce(F.col("cents"), F.lit(0)).cast("decimal(38,0)") / 100).cast("double").alias("total_amount"),
+        F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),
         F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
     )
 

@@ -1,20 +1,14 @@
 """Structured Streaming over arriving payments and extract pages.
 
-Two kinds of jobs live here:
+Ingest jobs live here, alerts and reports beside them:
 
 * Ingest jobs append clean rows to a table. Each micro-batch is deduplicated
   and merged against what the table already holds (``foreachBatch``), so a
   replayed batch after a restart, or a copy arriving days later, is never
   written twice. Progress is kept in the stream's checkpoint.
-* Pair alerts (drain, transfer then cash-out) are stream-stream joins keyed
-  by (account, hour), emitted as soon as both payments have arrived; their
-  state is bounded by an event-time watermark. High-risk payments are a
-  stream-static join with the latest scores.
-* Per-hour reports that must emit once, when an hour closes (fan-in alerts,
-  hourly volume), live in ``ringwatch.streaming.closing``.
-
-A payment "counts" for an alert when its step is known and it arrived at most
-``lateness`` after its hour ended; later rows are left out, or counted apart.
+* Alerts on single payments and pairs of payments live in
+  ``ringwatch.streaming.alerts``; per-hour reports, written when an hour closes,
+  in ``ringwatch.streaming.closing``.
 """
 
 from __future__ import annotations
@@ -25,16 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringwatch import schemas
-from ringwatch.functions.columns import event_hour_end, event_hour_start, nan_to_null
 from ringwatch.sources.pages import load_payment_pages
 
-# Longest time a payment may arrive after its hour ends and still count for an alert.
-ALERT_LATENESS_HOURS = 72
-# How far the arrival order of rows may run behind loaded_at before a row is treated as late.
-ARRIVAL_DISORDER = "6 hours"
+# Files a micro-batch reads at most, so that a backlog takes few batches.
+FILES_PER_BATCH = 1000
 
 
-def payment_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def payment_stream(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Payments read as a stream from the ``payments`` table under ``root``, one file or a folder of files."""
     return (
         spark.readStream.schema(schemas.PAYMENTS)
@@ -43,7 +34,7 @@ def payment_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -
     )
 
 
-def page_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Raw extract pages read as a stream, with the declared all-text schema."""
     return (
         spark.readStream.schema(schemas.PAYMENT_PAGES)
@@ -135,119 +126,6 @@ def start_page_load(stream: DataFrame, target: str, checkpoint: str, available_n
     return writer.start()
 
 
-# ---------------------------------------------------------------- alerts
-
-
-def counted_payments(stream: DataFrame, accounts: DataFrame, lateness_hours: int = ALERT_LATENESS_HOURS) -> DataFrame:
-    """Payments that count for alerts: known step, both endpoints accounts, arrived on time.
-
-    Adds ``hour_start`` (event time) and ``close_at`` (the arrival time after
-    which no payment of that step can count). Repeated deliveries are still in.
-    """
-    ids = accounts.select("id")
-    rows = (
-        stream.where(F.col("step").isNotNull())
-        .withColumn("hour_start", event_hour_start("step"))
-        .withColumn("close_at", event_hour_end("step") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        .where(F.col("loaded_at") <= F.col("close_at"))
-        .join(ids.withColumnRenamed("id", "nameOrig"), "nameOrig", "left_semi")
-        .join(ids.withColumnRenamed("id", "nameDest"), "nameDest", "left_semi")
-    )
-    return rows
-
-
-def once_per_payment(rows: DataFrame, lateness_hours: int = ALERT_LATENESS_HOURS) -> DataFrame:
-    """Drop repeated deliveries of counted payments.
-
-    Copies share their step, so the dedupe key carries the event hour and its
-    state is dropped once the watermark passes the hour. The watermark trails
-    the latest event hour by more than the lateness limit, and no payment
-    arrives before its hour starts, so a payment that still counts is never
-    behind the watermark.
-    """
-    return rows.withWatermark("hour_start", f"{lateness_hours + 24} hours").dropDuplicates(["tx_id", "hour_start"])
-
-
-def _pair_on_hours(t1: DataFrame, t2: DataFrame, max_gap: int) -> DataFrame:
-    """Join payments into an account (t1) with payments out of it (t2) 1..max_gap hours later.
-
-    t1 is repeated once per allowed gap and both sides meet on (account, hour),
-    which spreads a busy account over its hours. The range condition on the
-    two event hours lets Spark drop join state once the watermark passes it.
-    """
-    t1 = t1.withColumn(
-        "pair_hour",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.lit(max_gap)), lambda g: F.col("in_hour") + F.make_dt_interval(hours=g))
-        ),
-    )
-    t2 = t2.withColumnRenamed("out_hour", "pair_hour")
-    in_range = (F.col("pair_hour") > F.col("in_hour")) & (
-        F.col("pair_hour") <= F.col("in_hour") + F.expr(f"INTERVAL {max_gap} HOURS")
-    )
-    return t1.join(t2, ["mid", "pair_hour"]).where(in_range)
-
-
-def drain_alerts(stream: DataFrame, accounts: DataFrame, max_gap: int = 2, residual: float = 0.1) -> DataFrame:
-    """Drain pairs among arriving payments, emitted as soon as the second payment arrives."""
-    rows = once_per_payment(counted_payments(stream, accounts))
-    t1 = rows.where(nan_to_null("amount").isNotNull()).select(
-        F.col("nameDest").alias("mid"),
-        F.col("tx_id").alias("in_tx_id"),
-        F.col("amount").alias("in_amount"),
-        F.col("hour_start").alias("in_hour"),
-    )
-    t2 = rows.where(nan_to_null("newbalanceOrig").isNotNull()).select(
-        F.col("nameOrig").alias("mid"),
-        F.col("tx_id").alias("out_tx_id"),
-        F.col("newbalanceOrig").alias("balance_after"),
-        F.col("hour_start").alias("out_hour"),
-    )
-    return (
-        _pair_on_hours(t1, t2, max_gap)
-        .where(F.col("balance_after") < F.col("in_amount") * F.lit(residual))
-        .select(F.col("mid").alias("account_id"), "in_tx_id", "out_tx_id")
-    )
-
-
-def transfer_cashout_alerts(stream: DataFrame, accounts: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
-    """Transfer-then-cash-out pairs among arriving payments, emitted when the cash-out arrives."""
-    rows = once_per_payment(counted_payments(stream, accounts))
-    t1 = rows.where((F.col("type") == "TRANSFER") & nan_to_null("amount").isNotNull()).select(
-        F.col("nameOrig").alias("orig_id"),
-        F.col("nameDest").alias("mid"),
-        F.col("tx_id").alias("t1_tx_id"),
-        F.col("amount").alias("t1_amount"),
-        F.col("hour_start").alias("in_hour"),
-    )
-    t2 = rows.where((F.col("type") == "CASH_OUT") & nan_to_null("amount").isNotNull()).select(
-        F.col("nameOrig").alias("mid"),
-        F.col("nameDest").alias("dest_id"),
-        F.col("tx_id").alias("t2_tx_id"),
-        F.col("amount").alias("t2_amount"),
-        F.col("hour_start").alias("out_hour"),
-    )
-    similar = F.try_divide(F.abs(F.col("t1_amount") - F.col("t2_amount")), F.col("t1_amount")) < F.lit(tolerance)
-    return (
-        _pair_on_hours(t1, t2, max_gap)
-        .where(similar)
-        .select("orig_id", F.col("mid").alias("mid_id"), "dest_id", "t1_tx_id", "t2_tx_id")
-    )
-
-
-def high_risk_payments(stream: DataFrame, dim_account: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Arriving payments whose sender scores above ``threshold`` in the latest scores, once per tx_id."""
-    risky = dim_account.where(F.col("risk_score") > threshold).select(
-        F.col("account_id").alias("nameOrig"), "risk_score"
-    )
-    return (
-        stream.withWatermark("loaded_at", ARRIVAL_DISORDER)
-        .dropDuplicatesWithinWatermark(["tx_id"])
-        .join(risky, "nameOrig")
-        .select("tx_id", "step", "nameOrig", "nameDest", "type", nan_to_null("amount").alias("amount"), "risk_score")
-    )
-
-
 def run_to_table(df: DataFrame, path: str, checkpoint: str) -> None:
     """Run a streaming DataFrame over everything available into a Parquet table, then stop."""
     q = (

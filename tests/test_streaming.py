@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from compare import same_rows
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from compare import duckdb_rows, same_rows
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from ringwatch import schemas
+from ringwatch.jobs import reference_sql
 from ringwatch.sources import tables
 from ringwatch.sources.graph import dedupe_payments
 from ringwatch.sources.pages import load_payment_pages
-from ringwatch.streaming import closing
+from ringwatch.streaming import alerts, closing
 from ringwatch.streaming import payments as streams
 
 
@@ -78,7 +82,7 @@ def test_fan_in_alerts_over_batches(spark, scratch):
     def handler(df, batch_id):
         closing.fan_in_batch(df, batch_id, accounts, state)
 
-    closing.start(streams.payment_stream(spark, src), handler, ck).awaitTermination()
+    closing.start(streams.payment_stream(spark, src, files_per_trigger=1), handler, ck).awaitTermination()
     got = sorted(tuple(r) for r in closing.read_fan_in_alerts(spark, state).collect())
     p = tables.read_payments(spark, root)
     ids = tables.read_accounts(spark, root).select("id")
@@ -97,10 +101,6 @@ def test_fan_in_alerts_over_batches(spark, scratch):
 
 
 def test_hourly_volume_over_batches_and_restart(spark, scratch):
-    from compare import duckdb_rows
-
-    from ringwatch.jobs import reference_sql
-
     root = data_dir("sf0.01")
     src = os.path.join(scratch, "in")
     os.makedirs(src)
@@ -111,9 +111,65 @@ def test_hourly_volume_over_batches_and_restart(spark, scratch):
 
     # Half the files arrive, the stream stops; the rest arrive and it resumes.
     _split(f"{root}/payments.parquet", src, "payments", 4, only={0, 1})
-    closing.start(streams.payment_stream(spark, src), handler, ck).awaitTermination()
+    closing.start(streams.payment_stream(spark, src, files_per_trigger=1), handler, ck).awaitTermination()
     _split(f"{root}/payments.parquet", src, "payments", 4, only={2, 3})
-    closing.start(streams.payment_stream(spark, src), handler, ck).awaitTermination()
+    closing.start(streams.payment_stream(spark, src, files_per_trigger=1), handler, ck).awaitTermination()
     got = [tuple(r) for r in closing.read_hourly_volume(spark, state).collect()]
     _, want = duckdb_rows(root, reference_sql()["stream_hourly_volume"])
     assert same_rows(got, want)
+
+
+def _shuffled_parts(name: str, scratch: str) -> str:
+    """A payments table as a folder of four part files whose rows are in no order."""
+    folder = os.path.join(scratch, "in")
+    os.makedirs(f"{folder}/payments.parquet")
+    table = pq.read_table(f"{data_dir(name)}/payments.parquet")
+    table = table.take(np.random.default_rng(5).permutation(table.num_rows))
+    for i in range(4):
+        pq.write_table(table.slice(i * (table.num_rows // 4 + 1), table.num_rows // 4 + 1), f"{folder}/payments.parquet/part-{i}.parquet")
+    return folder
+
+
+def _expected(name: str, query: str) -> list:
+    return duckdb_rows(data_dir(name), reference_sql()[query])[1]
+
+
+def test_hour_reports_lose_nothing_in_any_order(spark, scratch):
+    name = "odd"
+    payments = lambda: streams.payment_stream(spark, folder, files_per_trigger=1)
+    folder, accounts = _shuffled_parts(name, scratch), tables.read_accounts(spark, data_dir(name))
+    fans, hours = f"{scratch}/fans", f"{scratch}/hours"
+    closing.start(payments(), lambda df, i: closing.fan_in_batch(df, i, accounts, fans), f"{scratch}/ck1").awaitTermination()
+    closing.close_fan_in(spark, fans)
+    assert same_rows(closing.read_fan_in_alerts(spark, fans).collect(), _expected(name, "stream_fan_in_alerts"))
+    closing.start(payments(), lambda df, i: closing.hourly_volume_batch(df, i, hours), f"{scratch}/ck2").awaitTermination()
+    closing.close_hours(spark, hours)
+    assert same_rows(closing.read_hourly_volume(spark, hours).collect(), _expected(name, "stream_hourly_volume"))
+
+
+@pytest.mark.parametrize("query, rule", [("stream_drain_alerts", alerts.DRAIN), ("stream_transfer_cashout_alerts", alerts.TRANSFER_CASHOUT)])
+def test_pair_alerts_lose_nothing_in_any_order(spark, scratch, query, rule):
+    folder, accounts, state = _shuffled_parts("odd", scratch), tables.read_accounts(spark, data_dir("odd")), f"{scratch}/state"
+    payments = streams.payment_stream(spark, folder, files_per_trigger=1)
+    closing.start(payments, lambda df, i: alerts.pair_batch(df, i, accounts, rule, state), f"{scratch}/ck").awaitTermination()
+    got = alerts.read_pairs(spark, rule, state).collect()
+    assert got and same_rows(got, _expected("odd", query))
+
+
+def test_high_risk_payments_in_any_order(spark, scratch):
+    folder, state = _shuffled_parts("odd", scratch), f"{scratch}/state"
+    payments = streams.payment_stream(spark, folder, files_per_trigger=1)
+    known = dedupe_payments(tables.read_payments(spark, data_dir("odd")))
+    scores = known.select(F.col("nameOrig").alias("account_id")).distinct().withColumn("risk_score", F.length("account_id") + F.lit(0.5))
+    closing.start(payments, lambda df, i: alerts.high_risk_batch(df, i, scores, state), f"{scratch}/ck").awaitTermination()
+    want = known.where(F.length("nameOrig") + F.lit(0.5) > 10).select("tx_id").collect()
+    assert want and same_rows(alerts.read_high_risk(spark, state).select("tx_id").collect(), want)
+
+
+def test_reports_follow_rows_that_arrive_after_the_end(spark, scratch):
+    folder, state = _shuffled_parts("odd", scratch), f"{scratch}/state"
+    batches = [spark.read.schema(schemas.PAYMENTS).parquet(f"{folder}/payments.parquet/part-{i}.parquet") for i in range(4)]
+    for i, batch in enumerate([*batches, batches[3]]):
+        closing.hourly_volume_batch(batch, min(i, 3), state)  # the last batch is replayed
+        closing.close_hours(spark, state)
+    assert same_rows(closing.read_hourly_volume(spark, state).collect(), _expected("odd", "stream_hourly_volume"))
