@@ -2,8 +2,8 @@
 
 The model predicts each character from the four before it, with modified
 Kneser-Ney smoothing and separate statistics for each language. Spark counts
-the n-grams of all ordinary documents; the smoothed probabilities are kept in
-sorted arrays of n-gram hashes. A document is rejected if its bits per
+the n-grams of all ordinary documents and smooths them; every probability goes
+into one sorted table of n-gram hashes, a file that tasks map into memory. A document is rejected if its bits per
 character lie outside the band of its language: far above it for text unlike
 the language (symbols between words, capitals throughout), far below it for
 text that says nearly nothing.
@@ -11,25 +11,26 @@ text that says nearly nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import os
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.llm.texts import chunks, collected, hash_words, packed, split_words, sum_by_text
+from ringwatch.llm.texts import chunks, hash_words, packed, split_words, sum_by_text
 from ringwatch.session import materialize
 
 ORDER = 5
 # Text read at a time, and distinct n-grams that a task holds before it passes them on.
 CHUNK_BYTES = 1 << 20
 HELD_NGRAMS = 200_000
-# The model holds at most this many n-grams; with more, the rarest go.
-MOST_NGRAMS = 2_000_000
 
 LEAST_WORDS = 20
 REPEAT_WINDOW = 8
@@ -43,6 +44,7 @@ BITS_BELOW = 1.0
 SHORT_TEXT_BITS = 6.0
 
 _END = 3
+_NAMES = [f"c{k}" for k in range(ORDER)]
 _FACTORS = np.random.default_rng(ORDER).integers(0, 1 << 62, ORDER).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _IS_SYMBOL, _IS_CAPITAL, _IS_SMALL, _IS_SPACE = (np.isin(np.arange(128), [ord(c) for c in s]) for s in (SYMBOLS, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", " \n"))
 
@@ -84,7 +86,7 @@ class _Characters:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """lang, five code points (c0 the latest) and count over the ordinary texts of ``docs``.
+    """Hash of the language, five code points (c0 the latest) and count over the ordinary texts of ``docs``.
 
     Ordinary texts have at most one symbol for ten spaces and more small letters than capitals.
     """
@@ -103,9 +105,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             codes = coded.indices.to_numpy()
             first = np.empty(len(coded.dictionary), np.int64)
             first[codes[::-1]] = at[::-1]
-            text = np.searchsorted(np.cumsum(chars.counts), first, side="right")
             new = pd.DataFrame({f"c{k}": chars.codes[first - k].astype(np.int32) for k in range(ORDER)}, index=coded.dictionary.to_numpy())
-            new["lang"] = batch["lang"].take(pa.array(text)).to_pandas().fillna("").to_numpy()
+            new["language"] = chars.language[np.searchsorted(np.cumsum(chars.counts), first, side="right")].view(np.int64)
             new["n"] = np.bincount(codes)
             if held is None:
                 held = new
@@ -119,17 +120,16 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         if held is not None:
             yield pa.RecordBatch.from_pandas(held, preserve_index=False)
 
-    columns = ", ".join(f"c{k} int" for k in range(ORDER))
-    counts = docs.select("text", "lang").mapInArrow(count, f"{columns}, lang string, n bigint")
-    return counts.groupBy("lang", *(f"c{k}" for k in range(ORDER))).agg(F.sum("n").alias("n"))
+    columns = ", ".join(f"{c} int" for c in _NAMES)
+    counts = docs.select("text", "lang").mapInArrow(count, f"{columns}, language bigint, n bigint")
+    return counts.groupBy("language", *_NAMES).agg(F.sum("n").alias("n"))
 
 
 @dataclass
 class NgramModel:
-    """Sorted n-gram hashes with log2 probabilities, and context hashes with log2 back-off weights, by order."""
+    """log2 probabilities of n-grams and log2 back-off weights of contexts, in files that every task can read."""
 
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
+    name: str
 
     def bits(self, columns: list[np.ndarray], language: np.ndarray) -> np.ndarray:
         """-log2 of the probability of each n-gram's latest character given the others."""
@@ -137,65 +137,99 @@ class NgramModel:
         left = np.arange(len(language))
         for order in range(ORDER, 0, -1):
             own, lang = [c[left] for c in columns[:order]], language[left]
-            value, found = _look_up(self.grams[order - 1], _hash(own, lang, order))
+            value, found = self._look_up(_hash(own, lang, order))
             total[left] -= value
-            weight, _ = _look_up(self.contexts[order - 1], _hash([None, *own[1:]], lang, order))
-            total[left[~found]] -= weight[~found]
-            left = left[~found]
+            left, own, lang = left[~found], [c[~found] for c in own], lang[~found]
+            weight, _ = self._look_up(_context_hash(own, lang, order))
+            total[left] -= weight
         return total
 
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        held, values = _table(self.name)
+        if not len(held):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        keys = keys.view(np.int64)
+        at = np.searchsorted(held, keys).clip(0, len(held) - 1)
+        found = held[at] == keys
+        return np.where(found, values[at], 0.0), found
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    held, values = table
-    if not len(held):
-        return np.zeros(len(keys)), np.zeros(len(keys), bool)
-    at = np.searchsorted(held, keys).clip(0, len(held) - 1)
-    found = held[at] == keys
-    return np.where(found, values[at], 0.0), found
+
+def _context_hash(columns: list[np.ndarray], language: np.ndarray, order: int) -> np.ndarray:
+    """Hash of what stands before the latest character, apart from the hashes of all n-grams."""
+    return _hash([None, *columns[1:]], language, ORDER + order)
+
+
+@functools.lru_cache(maxsize=1)
+def _table(name: str) -> tuple[np.ndarray, np.ndarray]:
+    files = [(SparkFiles.get(f"{name}.{part}"), kind) for part, kind in (("keys", np.int64), ("values", np.float32))]
+    return tuple(np.asarray(np.memmap(path, kind, "r")) if os.path.getsize(path) else np.zeros(0, kind) for path, kind in files)
 
 
 def fit_model(counts: DataFrame) -> NgramModel:
-    """Modified Kneser-Ney probabilities from ``count_ngrams``."""
-    counts = materialize(counts)
-    ranked = collected(counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("n")))
-    fits = ranked["n"][np.cumsum(ranked["grams"]) <= MOST_NGRAMS]
-    numbers = {row["lang"]: k for k, row in enumerate(counts.select("lang").distinct().collect())}
-    language = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))[F.col("lang")] if numbers else F.lit(0)
-    top = collected(counts.where(F.col("n") >= int(fits.min(initial=100_000))).select(*(f"c{k}" for k in range(ORDER)), "n", language.alias("language")))
-    language = _language_hash(list(numbers))[top.pop("language")] if numbers else np.zeros(0, np.uint64)
-    columns, amount = [top.pop(f"c{k}").astype(np.uint32) for k in range(ORDER)], top.pop("n").astype(np.float64)
-    levels = []
-    for order in range(ORDER, 0, -1):
-        columns = columns[:order]
-        gram = _hash(columns, language, order)
-        if order < ORDER:
-            gram, first, kinds = np.unique(gram, return_index=True, return_counts=True)
-            columns, language, amount = [c[first] for c in columns], language[first], kinds.astype(np.float64)
-        levels.append((order, gram, _hash([None, *columns[1:]], language, order), columns, language, amount))
-    grams, contexts = [], []
-    for order, gram, context, columns, language, amount in reversed(levels):
-        discount = _discounts(amount)[np.minimum(amount, 3).astype(int)]
-        own, group = np.unique(context, return_inverse=True)
-        total = np.bincount(group, amount, len(own))
-        spare = np.bincount(group, discount, len(own)) / total
-        if order == 1:
-            spare = spare / (np.bincount(group, minlength=len(own)) + 1)
-            lower = 1.0
-        else:
-            value, _ = _look_up(grams[-1], _hash(columns[:-1], language, order - 1))
-            lower = np.exp2(value)
-        chance = (amount - discount) / total[group] + spare[group] * lower
-        sort = np.argsort(gram)
-        grams.append((gram[sort], np.log2(chance[sort]).astype(np.float32)))
-        contexts.append((own, np.log2(spare)))
-    return NgramModel(grams, contexts)
-
-
-def _discounts(amount: np.ndarray) -> np.ndarray:
-    """What n-grams seen 0, 1, 2 and 3 or more times give up."""
-    n1, n2, n3, n4 = (max(1, int((amount == k).sum())) for k in (1, 2, 3, 4))
+    """Modified Kneser-Ney probabilities from ``count_ngrams``.
+
+    A shorter n-gram counts as often as different characters stand before it.
+    """
+    levels = {ORDER: materialize(counts)}
+    for order in range(ORDER - 1, 0, -1):
+        levels[order] = materialize(levels[order + 1].groupBy("language", *_NAMES[:order]).agg(F.count(F.lit(1)).alias("n")))
+    seen = [level.groupBy(F.lit(order).alias("level"), F.least("n", F.lit(5)).alias("n")).agg(F.count(F.lit(1)).alias("grams")) for order, level in levels.items()]
+    grams = {(r["level"], r["n"]): r["grams"] for r in functools.reduce(DataFrame.union, seen).collect()}
+    lower, parts = None, []
+    for order in range(1, ORDER + 1):
+        one, two, more = _discounts([grams.get((order, k), 0) for k in (1, 2, 3, 4)])
+        discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        before, shorter = ["language", *_NAMES[1:order]], ["language", *_NAMES[: order - 1]]
+        spare = F.sum(discount) / F.sum("n") / (F.count(F.lit(1)) + 1 if order == 1 else 1)
+        contexts = materialize(levels[order].groupBy(*before).agg(F.sum("n").alias("total"), spare.alias("spare")))
+        rows = levels[order].join(contexts, before)
+        rows = rows.withColumn("lower", F.lit(1.0)) if lower is None else rows.join(lower.withColumnRenamed("chance", "lower"), shorter)
+        chance = (F.col("n") - discount) / F.col("total") + F.col("spare") * F.col("lower")
+        lower = materialize(rows.select("language", *_NAMES[:order], chance.alias("chance")))
+        parts += [_keyed(lower, F.log2("chance"), order, _hash), _keyed(contexts, F.log2("spare"), order, _context_hash)]
+    return _stored(functools.reduce(DataFrame.union, parts))
+
+
+def _keyed(rows: DataFrame, value: Column, order: int, key: Callable) -> DataFrame:
+    """key, value: the hash of each n-gram or context of one length, and what the model holds for it."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[c].to_numpy() if c in batch.schema.names else None for c in _NAMES[:order]]
+            keys = key(columns, batch["language"].to_numpy().view(np.uint64), order)
+            yield pa.record_batch([pa.array(keys.view(np.int64)), batch["value"]], ["key", "value"])
+
+    held = [c for c in _NAMES[:order] if c in rows.columns]
+    return rows.select("language", *held, value.cast("float").alias("value")).mapInArrow(name, "key bigint, value float")
+
+
+def _stored(table: DataFrame) -> NgramModel:
+    """Write the table in the order of its keys, a partition at a time, and send the files to all machines.
+
+    They lie in the session's own folder of files, which Spark removes when it stops.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            whole = pa.Table.from_batches(held)
+            yield pa.record_batch([pa.array([whole[c].to_numpy().tobytes()], pa.binary()) for c in ("key", "value")], ["keys", "values"])
+
+    model = NgramModel(f"ngrams-{uuid.uuid4().hex}")
+    paths = [os.path.join(SparkFiles.getRootDirectory(), f"{model.name}.{part}") for part in ("keys", "values")]
+    with open(paths[0], "wb") as keys, open(paths[1], "wb") as values:
+        for some_keys, some_values in table.orderBy("key").mapInArrow(pack, "keys binary, values binary").toLocalIterator(prefetchPartitions=True):
+            keys.write(some_keys)
+            values.write(some_values)
+    for path in paths:
+        table.sparkSession.sparkContext.addFile(path)
+    return model
+
+
+def _discounts(grams: list[int]) -> list[float]:
+    """What n-grams seen 1, 2 and 3 or more times give up, from how many were seen 1, 2, 3 and 4 times."""
+    n1, n2, n3, n4 = (max(1, n) for n in grams)
     share = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
+    return np.clip([1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], 0.1, [0.9, 1.8, 2.7]).tolist()
 
 
 def _measures(batch: pa.RecordBatch, chars: _Characters) -> dict[str, np.ndarray]:
@@ -237,7 +271,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     rows = packed(docs)
     lang = F.coalesce(F.col("rest.lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
     rows = rows.withColumn("lang", lang)
-    model = rows.sparkSession.sparkContext.broadcast(fit_model(count_ngrams(rows)))
+    model = fit_model(count_ngrams(rows))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, CHUNK_BYTES):
@@ -248,7 +282,7 @@ def judged_documents(docs: DataFrame) -> DataFrame:
             first = np.empty(len(coded.dictionary), np.int64)
             first[codes] = at
             language = chars.language[np.searchsorted(np.cumsum(chars.counts), first, side="right")]
-            bits = model.value.bits([chars.codes[first - k] for k in range(ORDER)], language)
+            bits = model.bits([chars.codes[first - k] for k in range(ORDER)], language)
             length = chars.counts - ORDER + 1
             out = {**_measures(batch, chars), "n_predicted": length, "bits": sum_by_text(bits[codes], length) / length}
             yield pa.record_batch([batch["doc_id"], batch["lang"], *map(pa.array, out.values())], ["doc_id", "lang", *out])
