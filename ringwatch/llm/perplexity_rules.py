@@ -2,11 +2,12 @@
 
 The model predicts each character from the four before it, with modified
 Kneser-Ney smoothing and separate statistics for each language. Spark counts
-the n-grams of all ordinary documents and smooths them; every probability goes
-into one sorted table of n-gram hashes, a file that tasks map into memory. A document is rejected if its bits per
-character lie outside the band of its language: far above it for text unlike
-the language (symbols between words, capitals throughout), far below it for
-text that says nearly nothing.
+the n-grams of each language's ordinary documents, or of all its documents if
+most are tables, code or capitals, and smooths them. Every probability goes
+into one sorted table of n-gram hashes, a file that tasks map into memory. A
+document is rejected if its bits per character lie outside the band of its
+language: far above it for text unlike the language (symbols between words,
+capitals throughout), far below it for text that says nearly nothing.
 """
 
 from __future__ import annotations
@@ -86,9 +87,11 @@ class _Characters:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Hash of the language, five code points (c0 the latest) and count over the ordinary texts of ``docs``.
+    """Hash of the language, five code points (c0 the latest) and count over the texts of ``docs`` that teach the model.
 
-    Ordinary texts have at most one symbol for ten spaces and more small letters than capitals.
+    Ordinary texts have at most one symbol for ten spaces and no more capitals than small letters.
+    The others would make symbols between words look usual, so they teach only languages in
+    which they are the majority.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,17 +99,15 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         for batch in chunks(batches, CHUNK_BYTES):
             chars = _Characters(batch)
             plain = (10 * chars.count(_IS_SYMBOL) <= chars.count(_IS_SPACE)) & (chars.count(_IS_CAPITAL) <= chars.count(_IS_SMALL))
-            batch = batch.filter(pa.array(plain))
-            if not batch.num_rows:
-                continue
-            chars = _Characters(batch)
             at, grams = chars.grams()
+            grams = grams + np.repeat(plain, chars.counts - ORDER + 1)
             coded = pa.array(grams).dictionary_encode()
             codes = coded.indices.to_numpy()
             first = np.empty(len(coded.dictionary), np.int64)
             first[codes[::-1]] = at[::-1]
             new = pd.DataFrame({f"c{k}": chars.codes[first - k].astype(np.int32) for k in range(ORDER)}, index=coded.dictionary.to_numpy())
-            new["language"] = chars.language[np.searchsorted(np.cumsum(chars.counts), first, side="right")].view(np.int64)
+            text = np.searchsorted(np.cumsum(chars.counts), first, side="right")
+            new["language"], new["plain"] = chars.language[text].view(np.int64), plain[text]
             new["n"] = np.bincount(codes)
             if held is None:
                 held = new
@@ -121,8 +122,13 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pandas(held, preserve_index=False)
 
     columns = ", ".join(f"{c} int" for c in _NAMES)
-    counts = docs.select("text", "lang").mapInArrow(count, f"{columns}, language bigint, n bigint")
-    return counts.groupBy("language", *_NAMES).agg(F.sum("n").alias("n"))
+    counts = docs.select("text", "lang").mapInArrow(count, f"{columns}, language bigint, plain boolean, n bigint")
+    counts = materialize(counts.groupBy("language", "plain", *_NAMES).agg(F.sum("n").alias("n")))
+    # Each text has one end mark, so these count texts.
+    texts = counts.where(F.col("c0") == _END).groupBy("language").agg(F.sum(F.when(F.col("plain"), F.col("n")).otherwise(-F.col("n"))).alias("more"))
+    odd = texts.where("more < 0").select("language", F.lit(True).alias("odd"))
+    taught = counts.join(F.broadcast(odd), "language", "left").where(F.col("plain") | F.col("odd"))
+    return taught.groupBy("language", *_NAMES).agg(F.sum("n").alias("n"))
 
 
 @dataclass
