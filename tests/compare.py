@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ("payments", "accounts", "payment_pages", "signal_weights")
+TABLES = ("payments", "accounts", "payment_pages", "signal_weights", "payment_reviews")
+
+
+def data_dir(name: str) -> str:
+    """A folder of tables; TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from compare import data_dir
 
-from conftest import data_dir
 from ringwatch.jobs import scoring_jobs, signal_jobs
 from ringwatch.plans.run import PaymentRun
 from ringwatch.sources import tables

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import fixture
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from ringwatch.operators import chains, communities, fan

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import diff, duckdb_rows, same_rows
-from conftest import data_dir
+from compare import data_dir, diff, duckdb_rows, same_rows
 
 from ringwatch.jobs import graph_jobs, quality_jobs, reference_sql, scoring_jobs, signal_jobs, stream_jobs
 

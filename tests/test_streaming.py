@@ -7,8 +7,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from compare import duckdb_rows, same_rows
-from conftest import data_dir
+from compare import data_dir, duckdb_rows, same_rows
 from pyspark.sql import functions as F
 
 from ringwatch import schemas
