@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.llm import licenses, line_dedup, lm_scoring, packing, perplexity_rules, piece_transducer, secret_scan, simhash, substring_dedup, vector_dedup
+from ringwatch.llm import clustering, fill_in_middle, licenses, line_dedup, lm_scoring, mixing, packing, perplexity_rules, piece_transducer, secret_scan, simhash, substring_dedup, vector_dedup
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +82,24 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model trained on nine tenths of them."""
     return lm_scoring.scored_documents(read_documents(spark, folder), tokenizer_dir())
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, its distance to the centroid, and a digest of the centroid."""
+    found = clustering.clustered_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was cut for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(read_documents(spark, folder))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256")
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a training mix that weighs sources 3, 1, 2 in turn."""
+    return mixing.mixed_documents(read_documents(spark, folder)).drop("source")
