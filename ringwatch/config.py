@@ -70,4 +70,5 @@ class DetectionConfig:
     # searched for cycles one at a time instead of pairwise (see operators.cycles).
     cycle_hub_degree: int = 200
     # Decimal places money is summed at, so that totals do not depend on order.
-    money_scale: int = 2
+    # Amounts normally have two; finer ones are not rounded away.
+    money_scale: int = 6

@@ -26,7 +26,7 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def money_sum(c: str | Column, scale: int = 2) -> Column:
+def money_sum(c: str | Column, scale: int = 6) -> Column:
     """Sum money exactly at a fixed number of decimal places and return a double.
 
     Adding doubles gives a result that depends on the order rows meet in, so the
@@ -38,7 +38,7 @@ def money_sum(c: str | Column, scale: int = 2) -> Column:
     return F.sum(c.try_cast(f"decimal(38,{scale})")).cast("double")
 
 
-def money_total(c: str | Column, scale: int = 2) -> Column:
+def money_total(c: str | Column, scale: int = 6) -> Column:
     """``money_sum`` that gives 0.0 instead of null over no values."""
     return F.coalesce(money_sum(c, scale), F.lit(0.0))
 

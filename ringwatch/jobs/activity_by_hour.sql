@@ -1,8 +1,5 @@
-WITH g AS (
-  SELECT tx_id, nameOrig, nameDest, step, type, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount, CASE WHEN isnan(oldbalanceOrg) THEN NULL ELSE oldbalanceOrg END AS oldbalanceOrg, CASE WHEN isnan(newbalanceOrig) THEN NULL ELSE newbalanceOrig END AS newbalanceOrig, CASE WHEN isnan(oldbalanceDest) THEN NULL ELSE oldbalanceDest END AS oldbalanceDest, CASE WHEN isnan(newbalanceDest) THEN NULL ELSE newbalanceDest END AS newbalanceDest
-  FROM (SELECT DISTINCT ON (tx_id) * FROM payments) p
-  WHERE nameOrig IN (SELECT id FROM accounts) AND nameDest IN (SELECT id FROM accounts)
-),
+-- begins with graph.cte
+,
 conf AS (
   SELECT tx_id, COALESCE(nameOrig, '') AS nameOrig, COALESCE(nameDest, '') AS nameDest, COALESCE(step, 0) AS step,
          COALESCE(type, '') AS type, COALESCE(amount, 0.0) AS amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest

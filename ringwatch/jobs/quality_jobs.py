@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringwatch.plans import quality
 from ringwatch.session import scratch_path
 from ringwatch.sources import pages, tables
+from ringwatch.sources import staging as staged
 from ringwatch.sources.parquet import write_table
 
 
@@ -19,11 +21,30 @@ def load_payment_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_extract_after_cursor(
-    spark: SparkSession, root: str, last_cursor: str = "", page_size: int = 25_000
+    spark: SparkSession, root: str, last_cursor: str = "", page_size: int = 25_000, staging: str | None = None
 ) -> DataFrame:
-    """The next page of typed extract rows after the last loaded cursor (from the start by default)."""
+    """The next page of typed extract rows after the last loaded cursor, appended to a staging table.
+
+    ``staging`` continues an earlier table from its last cursor; by default a
+    new one starts after ``last_cursor``.
+    """
     typed = pages.load_payment_pages(tables.read_payment_pages(spark, root))
-    return pages.resume_extract_after_cursor(typed, last_cursor, page_size)
+    path = staging or scratch_path(spark, "staged_pages")
+    page = pages.resume_extract_after_cursor(typed, last_cursor, page_size)
+    page.limit(0).write.mode("append").parquet(path)
+    stored = spark.read.schema(page.schema).parquet(path)
+    last = stored.agg(F.max("cursor")).first()[0]
+    if last is not None:
+        page = pages.resume_extract_after_cursor(typed, last, page_size)
+    page.write.mode("append").parquet(path)
+    return spark.read.schema(page.schema).parquet(path).where(F.col("cursor") > F.lit(last or last_cursor))
+
+
+def staged_page_load(spark: SparkSession, root: str, page_size: int = 25_000, staging: str | None = None) -> DataFrame:
+    """The whole extract staged page by page, and what each page added; ``staging`` continues a stopped run."""
+    path = staging or scratch_path(spark, "staged_extract")
+    staged.stage_pages(pages.load_payment_pages(tables.read_payment_pages(spark, root)), path, page_size, fresh=staging is None)
+    return staged.page_report(staged.read_log(spark, path))
 
 
 def validate_payment_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch import schemas
-from ringwatch.plans import measures, reports, scoring, star
+from ringwatch.plans import history, measures, reports, reviews, scoring, slicers, star
 from ringwatch.plans.run import PaymentRun
-from ringwatch.session import materialize, scratch_path
-from ringwatch.sources import parquet
+from ringwatch.session import materialize, scratch_path, stage_scope
+from ringwatch.sources import parquet, tables
 from ringwatch.sources import pages as page_source
+from ringwatch.sources.graph import scan_transactions
 
 
 def score_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +56,9 @@ def rescore_after_new_payments(spark: SparkSession, root: str) -> DataFrame:
     unioned with the graph as payments of their own. Every signal depends on
     the whole neighbourhood of an account (communities, cycles, second-pass
     flags), so the run recomputes all accounts over the union; that is the
-    one answer equal to a full recomputation whichever accounts changed.
+    one answer equal to a full recomputation whichever accounts changed. The
+    result is merged into the stored account table, which holds the scores
+    before the new payments.
     """
     run = PaymentRun.open(spark, root)
     typed = page_source.load_payment_pages(run.pages)
@@ -74,8 +77,10 @@ def rescore_after_new_payments(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     merged = materialize(run.graph.unionByName(new))
-    rescored = scoring.score_accounts(merged, run.accounts, run.weights, run.config)
-    return rescored
+    table = scratch_path(spark, "scored_accounts")
+    history.merge_scores(run.scored, table)
+    history.merge_scores(scoring.score_accounts(merged, run.accounts, run.weights, run.config), table)
+    return history.read_scores(spark, table, run.scored)
 
 
 def flag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -277,3 +282,48 @@ def activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Payment count and amount by weekday and hour of day."""
     return reports.activity_by_hour(_star(spark, root))
 
+
+
+def kpis_by_slicer(spark: SparkSession, root: str) -> DataFrame:
+    """All nine measures under every single date, payment type, risk score and community."""
+    return slicers.kpis_by_slicer(_star(spark, root))
+
+
+WEEKLY_RUNS = ("2026-03-09", "2026-03-16", "2026-03-23", "2026-03-30", "2026-04-06")
+
+
+def _utc(day: str):
+    return F.timestamp_seconds(F.unix_date(F.lit(day).cast("date")) * 86_400)
+
+
+def account_score_history(spark: SparkSession, root: str, run_dates: tuple[str, ...] = WEEKLY_RUNS) -> DataFrame:
+    """How each account's signals and score changed over scoring runs, each knowing only what was loaded by its date."""
+    run, path = PaymentRun.open(spark, root), scratch_path(spark, "score_history")
+    for day in run_dates:
+        with stage_scope(spark):
+            graph = materialize(scan_transactions(run.payments.where(F.col("loaded_at") < _utc(day)), run.accounts))
+            history.record_scores(scoring.score_accounts(graph, run.accounts, run.weights, run.config), day, path)
+    return history.score_history(history.read_changes(spark, path))
+
+
+def refresh_fact_dates(spark: SparkSession, root: str, since: str = "2026-03-25") -> DataFrame:
+    """An exported fact brought up to date with the payments loaded since a day, one row per date that gained some."""
+    payments, accounts = tables.read_payments(spark, root), tables.read_accounts(spark, root)
+    path = scratch_path(spark, "fact_transactions")
+    standing = scan_transactions(payments.where(F.col("loaded_at") < _utc(since)), accounts)
+    parquet.write_fact_partitioned(star.fact_transactions(star.conform_transactions(standing)), path)
+    return history.refresh_fact_dates(payments, accounts, path, _utc(since))
+
+
+def signal_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Each signal and score threshold against investigators' verdicts."""
+    run = PaymentRun.open(spark, root)
+    labelled = reviews.labelled_accounts(run.graph, tables.read_payment_reviews(spark, root))
+    return reviews.signal_precision(run.scored, labelled, run.weights)
+
+
+def fit_signal_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Signal weights fitted to investigators' verdicts, beside those in use."""
+    run = PaymentRun.open(spark, root)
+    labelled = reviews.labelled_accounts(run.graph, tables.read_payment_reviews(spark, root))
+    return reviews.fit_signal_weights(run.scored, labelled, run.weights)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.config import ASSOCIATION_SEED_FLAGS
-from ringwatch.operators import chains, communities, fan, thresholds
+from ringwatch.operators import cases, chains, communities, fan, layering, thresholds
 from ringwatch.plans.run import PaymentRun
 from ringwatch.plans.scoring import first_pass
+from ringwatch.session import scratch_path
+from ringwatch.sources.parquet import write_table
 
 
 def fan_in_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -154,3 +156,20 @@ def apply_flags(spark: SparkSession, root: str) -> DataFrame:
     """Reset accounts with the five first-pass signals written on (fan-out stays off)."""
     run = PaymentRun.open(spark, root)
     return first_pass(run.graph, run.accounts, run.config, run.signals)
+
+
+def layering_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Where money ends up that is passed on within four steps, three times or more, in similar amounts."""
+    run = PaymentRun.open(spark, root)
+    return layering.layering_chains(run.graph, run.config.cashout_max_gap, run.config.cashout_tolerance)
+
+
+def fraud_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Suspicious payments grouped into cases; the payments and accounts of each case are written as tables."""
+    run = PaymentRun.open(spark, root)
+    members = cases.case_payments(cases.detector_hits(run.graph, run.accounts, run.config))
+    path, stored = scratch_path(spark, "fraud_cases"), []
+    for name, table in zip(("payments", "accounts"), cases.case_tables(run.graph, members), strict=True):
+        write_table(table, f"{path}/{name}")
+        stored.append(spark.read.schema(table.schema).parquet(f"{path}/{name}"))
+    return cases.fraud_cases(*stored)

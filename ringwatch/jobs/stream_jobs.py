@@ -36,7 +36,7 @@ def stream_page_load(spark: SparkSession, root: str) -> DataFrame:
     target, checkpoint = _folders(spark, "typed_pages_stream")
     q = streams.start_page_load(streams.page_stream(spark, root), target, checkpoint)
     q.awaitTermination()
-    return spark.read.schema(streams.PAGE_TABLE).parquet(target)
+    return streams.read_loaded_pages(spark, target)
 
 
 def stream_fan_in_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,29 @@ over its steps, and the gap test becomes exact equality.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _later_steps(step: str, max_gap: int):
-    """One row per step 1..max_gap after ``step``: the steps a following payment may fall on."""
-    return F.explode(F.transform(F.sequence(F.lit(1), F.lit(max_gap)), lambda g: F.col(step) + g))
+def later_steps(step: str, max_gap: int, way: int = 1) -> Column:
+    """One row per step 1..max_gap after ``step`` (before it if ``way`` is -1): where a following payment may fall."""
+    return F.explode(F.transform(F.sequence(F.lit(1), F.lit(max_gap)), lambda g: F.col(step) + g * way))
+
+
+def similar(first: str | Column, second: str | Column, tolerance: float) -> Column:
+    """Whether two amounts differ by less than ``tolerance`` times the first; false or null where that is 0."""
+    first, second = (F.col(c) if isinstance(c, str) else c for c in (first, second))
+    return F.try_divide(F.abs(first - second), first) < F.lit(tolerance)
+
+
+def amount_limits(first: str, tolerance: float) -> tuple[Column, Column, Column]:
+    """Between which amounts a second payment is similar to a first one above 0.
+
+    Returns the lower limit, the upper limit, and whether the upper limit itself
+    is similar: 1.5 times an amount may round down to a number just inside.
+    """
+    high = F.col(first) * F.lit(1 + tolerance)
+    return F.col(first) * F.lit(1 - tolerance), high, similar(first, high, tolerance)
 
 
 def drain_accounts(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> DataFrame:
@@ -30,7 +46,7 @@ def drain_accounts(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) ->
         graph.where(F.col("step").isNotNull() & F.col("amount").isNotNull())
         .groupBy(F.col("nameDest").alias("b"), F.col("step").alias("s"))
         .agg(F.max("amount").alias("max_in"))
-        .select("b", _later_steps("s", max_gap).alias("step"), "max_in")
+        .select("b", later_steps("s", max_gap).alias("step"), "max_in")
     )
     outs = (
         graph.where(F.col("step").isNotNull() & F.col("newbalanceOrig").isNotNull())
@@ -67,10 +83,10 @@ def _drain_sides(graph: DataFrame, max_gap: int, residual: float) -> tuple[DataF
     min_left = t2.groupBy("b", F.col("out_step").alias("step")).agg(F.min("balance_after").alias("min_left"))
     max_in = t1.groupBy("b", F.col("in_step").alias("s")).agg(F.max("in_amount").alias("max_in"))
 
-    t1x = t1.withColumn("step", _later_steps("in_step", max_gap))
+    t1x = t1.withColumn("step", later_steps("in_step", max_gap))
     t1_live = t1x.join(min_left, ["b", "step"]).where(F.col("min_left") < F.col("in_amount") * F.lit(residual))
     t2_live = t2.join(
-        max_in.select("b", _later_steps("s", max_gap).alias("out_step"), "max_in"), ["b", "out_step"]
+        max_in.select("b", later_steps("s", max_gap).alias("out_step"), "max_in"), ["b", "out_step"]
     ).where(F.col("balance_after") < F.col("max_in") * F.lit(residual))
     t2_live = t2_live.select("b", F.col("out_step").alias("step"), "c", "out_tx_id", "out_step", "balance_after")
 
@@ -118,7 +134,7 @@ def _transfers_and_cashouts(graph: DataFrame, max_gap: int) -> tuple[DataFrame,
         F.col("tx_id").alias("t1_tx_id"),
         F.col("step").alias("t1_step"),
         F.col("amount").alias("t1_amount"),
-        _later_steps("step", max_gap).alias("step"),
+        later_steps("step", max_gap).alias("step"),
     )
     t2 = graph.where(
         (F.col("type") == "CASH_OUT") & F.col("step").isNotNull() & F.col("amount").isNotNull()
@@ -133,10 +149,6 @@ def _transfers_and_cashouts(graph: DataFrame, max_gap: int) -> tuple[DataFrame,
     return t1, t2
 
 
-def _similar(tolerance: float) -> Column:
-    return F.try_divide(F.abs(F.col("t1_amount") - F.col("t2_amount")), F.col("t1_amount")) < F.lit(tolerance)
-
-
 def transfer_cashout_pairs(graph: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
     """A TRANSFER into b followed 1..max_gap steps later by a CASH_OUT from b of a similar amount.
 
@@ -146,7 +158,7 @@ def transfer_cashout_pairs(graph: DataFrame, max_gap: int = 4, tolerance: float
     t1, t2 = _transfers_and_cashouts(graph, max_gap)
     return (
         t1.join(t2, ["mid_id", "step"])
-        .where(_similar(tolerance))
+        .where(similar("t1_amount", "t2_amount", tolerance))
         .select("orig_id", "mid_id", "dest_id", "t1_tx_id", "t2_tx_id", "t1_step", "t2_step", "t1_amount", "t2_amount")
     )
 
@@ -154,7 +166,61 @@ def transfer_cashout_pairs(graph: DataFrame, max_gap: int = 4, tolerance: float
 def transfer_cashout_flag(graph: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
     """Every account of every transfer-cashout pair: sender, middle and recipient."""
     t1, t2 = _transfers_and_cashouts(graph, max_gap)
-    meets = (F.col("in.mid_id") == F.col("out.mid_id")) & (F.col("in.step") == F.col("out.step")) & _similar(tolerance)
+    meets = (F.col("in.mid_id") == F.col("out.mid_id")) & (F.col("in.step") == F.col("out.step")) & similar("t1_amount", "t2_amount", tolerance)
     paid_in = t1.alias("in").join(t2.alias("out"), meets, "left_semi").select(F.array("orig_id", "mid_id").alias("ids"))
     paid_out = t2.alias("out").join(t1.alias("in"), meets, "left_semi").select(F.array("mid_id", "dest_id").alias("ids"))
     return paid_in.union(paid_out).select(F.explode("ids").alias("account_id")).distinct()
+
+
+def drain_hits(graph: DataFrame, max_gap: int = 2, residual: float = 0.1) -> DataFrame:
+    """The payments of all drain pairs, grouped so that pairs sharing a payment share a group.
+
+    Returns ``tx_id, account_id, step`` (the step of the payment out). Within one
+    account and step, the largest payment in pairs with every paired payment
+    out, and the payment out that leaves least pairs with every paired payment
+    in, so all of them belong together and no pair needs to be built.
+    """
+    t1, t2 = _drain_sides(graph, max_gap, residual)
+    sides = t1.select(F.col("in_tx_id").alias("tx_id"), "b", "step").union(t2.select("out_tx_id", "b", "step").distinct())
+    return sides.withColumnRenamed("b", "account_id")
+
+
+def transfer_cashout_hits(graph: DataFrame, max_gap: int = 4, tolerance: float = 0.5) -> DataFrame:
+    """The payments of all transfer-cashout pairs, grouped so that pairs sharing a payment share a group.
+
+    Returns ``tx_id, account_id, step, part``. Within one account and step of
+    cash-outs, every transfer covers a range of amounts. Two neighbouring
+    cash-outs belong together if one range covers both, so groups are found by
+    passing over the amounts in order, without building pairs. A transfer of
+    less than 0 is similar to every amount, as in ``transfer_cashout_pairs``.
+    """
+    t1, t2 = _transfers_and_cashouts(graph, max_gap)
+    low, high, high_counts = amount_limits("t1_amount", tolerance)
+    below = F.col("t1_amount") < 0
+    reach = F.struct(
+        F.when(below, F.lit(float("inf"))).otherwise(high).alias("high"), F.when(below, True).otherwise(high_counts).alias("counts")
+    )
+    # At equal amounts a cash-out comes first: a range does not cover its lower limit.
+    ranges = t1.where("t1_amount <> 0").select(
+        F.col("t1_tx_id").alias("tx_id"), "mid_id", "step", F.when(below, F.lit(float("-inf"))).otherwise(low).alias("edge"), F.lit(1).alias("turn"), reach.alias("reach")
+    )
+    outs = t2.select(F.col("t2_tx_id").alias("tx_id"), "mid_id", "step", F.col("t2_amount").alias("edge"), F.lit(0).alias("turn"), F.col("t2_amount").alias("paid"))
+    both = ranges.unionByName(outs, allowMissingColumns=True)
+
+    upward = Window.partitionBy("mid_id", "step").orderBy("edge", "turn", "tx_id")
+    so_far, before = upward.rowsBetween(Window.unboundedPreceding, Window.currentRow), upward.rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy("mid_id", "step").orderBy(F.desc("edge"), F.desc("turn"), F.desc("tx_id")).rowsBetween(Window.unboundedPreceding, -1)
+    covers = lambda reach, paid: F.coalesce(
+        (F.col(f"{reach}.high") > F.col(paid)) | ((F.col(f"{reach}.high") == F.col(paid)) & F.col(f"{reach}.counts")), F.lit(False)
+    )
+    is_out = F.col("paid").isNotNull()
+    numbered = (
+        both.withColumn("widest", F.max("reach").over(so_far))
+        .withColumn("widest_before", F.last(F.when(is_out, F.col("widest")), ignorenulls=True).over(before))
+        .withColumn("part", F.sum((is_out & ~covers("widest_before", "paid")).cast("int")).over(so_far))
+        .withColumn("next", F.last(F.when(is_out, F.struct("paid", "part")), ignorenulls=True).over(above))
+        .withColumn("next_paid", F.col("next.paid"))
+    )
+    paired = F.when(is_out, covers("widest", "paid")).otherwise(covers("reach", "next_paid"))
+    part = F.when(is_out, F.col("part")).otherwise(F.col("next.part"))
+    return numbered.where(paired).select("tx_id", F.col("mid_id").alias("account_id"), "step", part.cast("int").alias("part"))

@@ -34,7 +34,7 @@ def _sender_flows(graph: DataFrame, accounts: DataFrame, scale: int) -> DataFram
     return per_sender.join(orig, "nameOrig", "inner")
 
 
-def community_flows(graph: DataFrame, accounts: DataFrame, scale: int = 2) -> DataFrame:
+def community_flows(graph: DataFrame, accounts: DataFrame, scale: int = 6) -> DataFrame:
     """Internal and outgoing money per sender community, before any filter.
 
     ``intotal``: payments to the same community. ``outtotal``: payments to a
@@ -53,7 +53,7 @@ def community_flows(graph: DataFrame, accounts: DataFrame, scale: int = 2) -> Da
 
 
 def qualifying_communities(
-    graph: DataFrame, accounts: DataFrame, min_members: int = 3, max_members: int = 15, scale: int = 2
+    graph: DataFrame, accounts: DataFrame, min_members: int = 3, max_members: int = 15, scale: int = 6
 ) -> DataFrame:
     """Communities with money kept inside and 3 to 15 paying members, with their in/out ratio.
 
@@ -68,7 +68,7 @@ def qualifying_communities(
 
 
 def community_flow_ranking(
-    graph: DataFrame, accounts: DataFrame, min_members: int = 3, max_members: int = 15, limit: int = 500, scale: int = 2
+    graph: DataFrame, accounts: DataFrame, min_members: int = 3, max_members: int = 15, limit: int = 500, scale: int = 6
 ) -> DataFrame:
     """The qualifying communities with the highest in/out ratio."""
     return (
@@ -84,7 +84,7 @@ def dense_communities(
     min_ratio: float = 95_000_000.0,
     min_members: int = 3,
     max_members: int = 15,
-    scale: int = 2,
+    scale: int = 6,
 ) -> DataFrame:
     """Communities ("rings") whose rounded in/out ratio reaches ``min_ratio``."""
     return (
@@ -107,7 +107,7 @@ def week_start(step: str, start_date: str = START_DATE):
 
 
 def weekly_community_flows(
-    graph: DataFrame, accounts: DataFrame, community_ids: DataFrame, start_date: str = START_DATE, scale: int = 2
+    graph: DataFrame, accounts: DataFrame, community_ids: DataFrame, start_date: str = START_DATE, scale: int = 6
 ) -> DataFrame:
     """Per chosen community and calendar week, money its members kept inside and sent out.
 
@@ -145,7 +145,7 @@ def weekly_community_flows(
     )
 
 
-def community_outflow_ranking(graph: DataFrame, accounts: DataFrame, limit: int = 500, scale: int = 2) -> DataFrame:
+def community_outflow_ranking(graph: DataFrame, accounts: DataFrame, limit: int = 500, scale: int = 6) -> DataFrame:
     """Communities ranked by money sent to other communities, with the ratio as written.
 
     ``members`` is the number of such payments plus one and ``outratio`` the
@@ -188,7 +188,7 @@ def ring_to_ring_payments(graph: DataFrame, accounts: DataFrame, dense_ids: Data
     )
 
 
-def ring_to_ring_flows(graph: DataFrame, accounts: DataFrame, dense_ids: DataFrame, scale: int = 2) -> DataFrame:
+def ring_to_ring_flows(graph: DataFrame, accounts: DataFrame, dense_ids: DataFrame, scale: int = 6) -> DataFrame:
     """Money per directed pair of different dense communities, largest volume first."""
     return (
         ring_to_ring_payments(graph, accounts, dense_ids)

@@ -15,7 +15,7 @@ from ringwatch.functions.columns import money_total
 from ringwatch.plans.star import Star
 
 
-def per_account(fact: DataFrame, key: str = "nameOrig", by: tuple[str, ...] = (), scale: int = 2) -> DataFrame:
+def per_account(fact: DataFrame, key: str = "nameOrig", by: tuple[str, ...] = (), scale: int = 6) -> DataFrame:
     """Fact rows and amount per account on one side (and optional grouping columns).
 
     The amount stays an exact decimal so later sums over accounts are exact too.
@@ -45,7 +45,7 @@ def total_transactions(star: Star) -> DataFrame:
     return star.fact_transactions.agg(F.count(F.lit(1)).alias("value"))
 
 
-def total_amount(star: Star, scale: int = 2) -> DataFrame:
+def total_amount(star: Star, scale: int = 6) -> DataFrame:
     return star.fact_transactions.agg(money_total("amount", scale).alias("value"))
 
 

@@ -55,6 +55,15 @@ SIGNAL_WEIGHTS = T.StructType(
     ]
 )
 
+PAYMENT_REVIEWS = T.StructType(
+    [
+        T.StructField("review_id", T.LongType()),
+        T.StructField("tx_id", T.LongType()),
+        T.StructField("decided_at", T.TimestampType()),
+        T.StructField("verdict", T.StringType()),
+    ]
+)
+
 _FLAGS = [
     T.StructField(name, T.IntegerType(), False)
     for name in (

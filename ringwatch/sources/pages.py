@@ -7,7 +7,6 @@ more than once; the cursor identifies a payment across re-runs.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,32 +77,3 @@ def resume_extract_after_cursor(typed: DataFrame, last_cursor: str = "", page_si
         *BALANCES,
     )
 
-
-def extract_to_staging(typed: DataFrame, staging_path: str, page_size: int = 25_000, max_pages: int | None = None) -> int:
-    """Append pages after the last cursor already staged until none are left.
-
-    On restart the last staged cursor is read back from the staging table, so a
-    stop between pages neither loses nor repeats rows. Returns the number of
-    pages appended by this call. Only the last cursor string reaches the driver.
-    """
-    spark = typed.sparkSession
-    last = _last_staged_cursor(spark, staging_path)
-    pages = 0
-    while max_pages is None or pages < max_pages:
-        page = resume_extract_after_cursor(typed, last, page_size)
-        top = page.agg(F.max("cursor")).first()[0]
-        if top is None:
-            break
-        page.where(F.col("cursor") <= F.lit(top)).write.mode("append").parquet(staging_path)
-        last = top
-        pages += 1
-    return pages
-
-
-def _last_staged_cursor(spark, staging_path: str) -> str:
-    try:
-        staged = spark.read.parquet(staging_path)
-    except AnalysisException:
-        return ""
-    top = staged.agg(F.max("cursor")).first()[0]
-    return top or ""

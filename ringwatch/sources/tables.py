@@ -29,3 +29,8 @@ def read_payment_pages(spark: SparkSession, root: str) -> DataFrame:
 def read_signal_weights(spark: SparkSession, root: str) -> DataFrame:
     """The eight fraud signals with their flag columns and score weights."""
     return spark.read.schema(schemas.SIGNAL_WEIGHTS).parquet(_path(root, "signal_weights"))
+
+
+def read_payment_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """One row per investigator's review of a payment, open ones included."""
+    return spark.read.schema(schemas.PAYMENT_REVIEWS).parquet(_path(root, "payment_reviews"))

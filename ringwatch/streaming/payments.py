@@ -2,10 +2,9 @@
 
 Ingest jobs live here, alerts and reports beside them:
 
-* Ingest jobs append clean rows to a table. Each micro-batch is deduplicated
-  and merged against what the table already holds (``foreachBatch``), so a
-  replayed batch after a restart, or a copy arriving days later, is never
-  written twice. Progress is kept in the stream's checkpoint.
+* Ingest jobs append clean rows to a table (``foreachBatch``). A replayed batch
+  after a restart, or a copy arriving days later, never counts twice. Progress
+  is kept in the stream's checkpoint.
 * Alerts on single payments and pairs of payments live in
   ``ringwatch.streaming.alerts``; per-hour reports, written when an hour closes,
   in ``ringwatch.streaming.closing``.
@@ -102,30 +101,33 @@ PAGE_TABLE = (
 )
 
 
-def load_pages_batch(batch: DataFrame, target: str) -> None:
-    """Type one micro-batch of pages and append the cursors the table does not hold yet.
+def load_pages_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Type one micro-batch of pages and file it in a folder of its own, which a replayed batch replaces.
 
-    Pages arrive in extraction order, so the first arrival of a cursor is its
-    earliest extraction; within a batch the earliest copy is kept.
+    A cursor may arrive in several batches, its earliest extraction last.
+    ``read_loaded_pages`` picks the earliest, so a batch never has to read or
+    rewrite what is stored.
     """
-    spark = batch.sparkSession
-    typed = load_payment_pages(batch)
-    existing = _read_or_none(spark, target, PAGE_TABLE)
-    if existing is not None:
-        seen = existing.select("cursor").join(typed.select("cursor"), "cursor", "left_semi")
-        typed = typed.join(seen, "cursor", "left_anti")
-    typed.write.mode("append").parquet(target)
+    load_payment_pages(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
 def start_page_load(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Start loading typed, deduplicated extract rows from a page stream into ``target``."""
+    """Start loading typed extract rows from a page stream into ``target``."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, _: load_pages_batch(df, target)
+        lambda df, i: load_pages_batch(df, i, target)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_loaded_pages(spark: SparkSession, target: str) -> DataFrame:
+    """The loaded payments: one row per cursor, as its earliest extraction had it."""
+    values = T.StructType.fromDDL(PAGE_TABLE).names[1:]
+    rows = spark.read.schema(PAGE_TABLE).parquet(target)
+    first = rows.groupBy("cursor").agg(F.min_by(F.struct(*values), "extracted_at").alias("first"))
+    return first.select("cursor", "first.*")
+
+
 def run_to_table(df: DataFrame, path: str, checkpoint: str) -> None:
     """Run a streaming DataFrame over everything available into a Parquet table, then stop."""
     q = (

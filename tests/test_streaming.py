@@ -19,7 +19,7 @@ from ringwatch.streaming import alerts, closing
 from ringwatch.streaming import payments as streams
 
 
-def _split(src: str, dest_dir: str, name: str, parts: int, order_by: str | None = None, only=None) -> None:
+def _split(src: str, dest_dir: str, name: str, parts: int, order_by: list | None = None, only=None) -> None:
     """Copy one Parquet table into ``parts`` files in arrival order (optionally sorted first)."""
     table = pq.read_table(src)
     if order_by:
@@ -58,16 +58,19 @@ def test_ingest_replay_does_not_duplicate(spark, scratch):
     assert got.count() == got.select("tx_id").distinct().count() == batch.select("tx_id").distinct().count()
 
 
-def test_page_load_over_batches(spark, scratch):
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+def test_page_load_in_any_order(spark, scratch, order):
     root = data_dir("odd")
     src = os.path.join(scratch, "pages")
     os.makedirs(src)
-    _split(f"{root}/payment_pages.parquet", src, "payment_pages", 4, order_by="extracted_at")
     target, ck = os.path.join(scratch, "typed"), os.path.join(scratch, "ck")
-    streams.start_page_load(streams.page_stream(spark, src), target, ck).awaitTermination()
-    got = spark.read.schema(streams.PAGE_TABLE).parquet(target)
+    by_time = [("extracted_at", order)]
+    _split(f"{root}/payment_pages.parquet", src, "payment_pages", 4, by_time, only={0, 1})
+    streams.start_page_load(streams.page_stream(spark, src, 1), target, ck).awaitTermination()
+    _split(f"{root}/payment_pages.parquet", src, "payment_pages", 4, by_time, only={2, 3})
+    streams.start_page_load(streams.page_stream(spark, src, 1), target, ck).awaitTermination()
     want = load_payment_pages(tables.read_payment_pages(spark, root))
-    assert same_rows(got.collect(), want.collect())
+    assert same_rows(streams.read_loaded_pages(spark, target).collect(), want.collect())
 
 
 def test_fan_in_alerts_over_batches(spark, scratch):
