@@ -179,8 +179,8 @@ def total_amount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """Number of accounts in the account dimension."""
-    return measures.total_accounts(_star(spark, root))
+    """Number of accounts in the account dimension, which has a row for every account; no detector runs."""
+    return PaymentRun.open(spark, root).accounts.agg(F.count("id").alias("value"))
 
 
 def flagged_accounts(spark: SparkSession, root: str) -> DataFrame:

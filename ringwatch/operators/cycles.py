@@ -8,18 +8,17 @@ Searching from every account at once pairs each start with everything it
 reaches, and one busy hub makes that quadratic. The search is arranged so that
 work stops as early as the answer is known:
 
-* Self-payments settle their accounts at once, and accounts with nothing in
-  or nothing out are trimmed away for a few rounds.
+* Self-payments and pairs of accounts that pay each other settle their accounts
+  at once, and accounts with nothing in or nothing out are trimmed away.
 * Accounts with more distinct counterparties than ``hub_degree`` are hubs.
   Each hub is searched from on its own, forward and backward; an account
   whose two distances add up to at most L is on a cycle through the hub, and
   so is settled. Rows: hubs x reachable accounts.
 * Cycles that avoid every hub live in the graph with hubs removed, where each
   account has few counterparties. A breadth-first search runs from every
-  unsettled account for L/2 steps and drops a start the moment its search
-  comes back to it, so the many accounts on short cycles stop early.
-* Starts still open after L/2 steps meet a backward search of L/2 steps from
-  the same starts, joined on (start, meeting account).
+  unsettled account for L/2 steps, along and against the payments at once, and
+  drops a start the moment its search comes back to it.
+* Where the two searches of a start meet, they close a longer cycle.
 
 Every step is a DataFrame join, an anti-join against pairs already seen and a
 checkpoint between levels.
@@ -109,7 +108,7 @@ def _search(edges: DataFrame, roots: DataFrame, depth: int, stop_on_return: bool
     return _union(levels), _union(closed).groupBy(*keys).agg(F.min("d").alias("d"))
 
 
-def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 2) -> DataFrame:
+def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 1) -> DataFrame:
     """Accounts on a closed chain of 1 to ``max_len`` payments (steps and amounts ignored).
 
     The result is written once; the stage tables of the searches are removed.
@@ -119,7 +118,7 @@ def cycles_flag(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_
         return materialize(found.select("account_id").distinct(), keep=True)
 
 
-def shortest_cycles(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 2) -> DataFrame:
+def shortest_cycles(graph: DataFrame, max_len: int = 8, hub_degree: int = 200, trim_rounds: int = 1) -> DataFrame:
     """Each account on a closed chain of at most ``max_len`` payments, with the fewest payments that close one.
 
     Columns ``account_id`` and ``cycle_length``. Same searches as
@@ -155,7 +154,12 @@ def _cycle_lengths(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds:
         .union(in_deg.where(F.col("n") > hub_degree).select("node"))
         .distinct()
     )
-    settled = [self_loops]
+    pairs = materialize(
+        edges.join(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"], "left_semi")
+        .select(F.col("src").alias("account_id"), F.lit(2).alias("length"))
+        .distinct()
+    )
+    settled = [self_loops, pairs]
 
     if hubs.count() > 0:
         starts = hubs.select(F.col("node").alias("root"), F.explode(F.array(F.lit(1), F.lit(-1))).alias("way"))
@@ -180,27 +184,17 @@ def _cycle_lengths(graph: DataFrame, max_len: int, hub_degree: int, trim_rounds:
             )
         )
 
-    roots = edges.select(F.col("src").alias("root")).distinct()
-    if not every_start:
-        known = _union([f.select("account_id") for f in settled]).distinct()
-        roots = roots.join(known.withColumnRenamed("account_id", "root"), "root", "left_anti")
-    half_f = (max_len + 1) // 2
-    half_b = max_len - half_f
-    both = _both_ways(edges)
-    fwd, closed = _search(both, roots.withColumn("way", F.lit(1)), half_f, stop_on_return=True)
+    # No cycle is shorter than a pair but a self-payment, so pairs are settled in any case.
+    known = settled if not every_start else [pairs]
+    known = _union([f.select("account_id") for f in known]).distinct()
+    roots = edges.select(F.col("src").alias("root")).distinct().join(known.withColumnRenamed("account_id", "root"), "root", "left_anti")
+    starts = roots.select("root", F.explode(F.array(F.lit(1), F.lit(-1))).alias("way"))
+    reached, closed = _search(_both_ways(edges), starts, (max_len + 1) // 2, stop_on_return=True)
     settled.append(closed.select(F.col("root").alias("account_id"), F.col("d").alias("length")))
-
-    open_roots = materialize(roots.join(closed.select("root"), "root", "left_anti"))
-    bwd, _ = _search(both, open_roots.withColumn("way", F.lit(-1)), half_b, stop_on_return=True)
-    meet = (
-        fwd.join(open_roots, "root", "left_semi")
-        .select("root", "node", F.col("d").alias("df"))
-        .join(bwd.select("root", "node", F.col("d").alias("db")), ["root", "node"])
-        .where(F.col("df") + F.col("db") <= max_len)
-        .groupBy(F.col("root").alias("account_id"))
-        .agg(F.min(F.col("df") + F.col("db")).alias("length"))
-    )
-    settled.append(meet)
+    ahead = reached.where("way = 1").select("root", "node", F.col("d").alias("df"))
+    behind = reached.where("way = -1").select("root", "node", F.col("d").alias("db"))
+    meet = ahead.join(behind, ["root", "node"]).where(F.col("df") + F.col("db") <= max_len)
+    settled.append(meet.groupBy(F.col("root").alias("account_id")).agg(F.min(F.col("df") + F.col("db")).alias("length")))
     return _union(settled)
 
 

@@ -149,10 +149,8 @@ def sliced_kpis(star: Star, date_from=None, date_to=None, types=None) -> DataFra
     if date_to is not None:
         fact = fact.where(F.col("date") <= F.lit(date_to).cast("date"))
     if types is not None:
-        known = star.dim_transaction_type.where(F.col("type_name").isin(list(types))).select(
-            F.col("type_name").alias("type")
-        )
-        fact = fact.join(known, "type", "left_semi")
+        # Every non-empty type of the fact is in the type dimension, so the names can be compared in the scan.
+        fact = fact.where(F.col("type").isin([t for t in types if t]))
     return _kpi_row(star, fact)
 
 

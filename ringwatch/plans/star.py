@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from ringwatch.config import BALANCE_COLUMNS, FLAG_COLUMNS, START_DATE
 from ringwatch.functions.columns import step_hour_ntz
 
-# Largest type dimension that is broadcast to the fact; beyond it the join shuffles.
-TYPE_BROADCAST_ROWS = 100_000
-
 
 def conform_accounts(scored: DataFrame) -> DataFrame:
     """Strict export types: text community ('' when none), 0 for null degrees and flags, 0.0 score."""
@@ -124,19 +121,14 @@ def build_star(scored: DataFrame, graph: DataFrame, start_date: str = START_DATE
     )
 
 
-def _small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension only after counting it; larger ones take a shuffle join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def star_join(star: Star, role: str = "origin") -> DataFrame:
     """The wide fact: each fact row with calendar attributes, type key and one account's attributes.
 
     Every join is a left join to a dimension keyed uniquely, so no fact row is
     dropped or repeated. ``role`` picks the account side: ``origin`` joins on
     ``nameOrig``, ``recipient`` on ``nameDest``. Calendar attributes come from
-    the step itself, the type dimension is broadcast after a size check, and the
-    account join is a shuffle join whose hot keys adaptive execution splits.
+    the step itself. Adaptive execution broadcasts a dimension whose measured size
+    is small and splits the hot keys of the others.
     """
     if role not in ("origin", "recipient"):
         raise ValueError("role must be 'origin' or 'recipient'")
@@ -152,7 +144,7 @@ def star_join(star: Star, role: str = "origin") -> DataFrame:
     datetime, _, hour, day_of_week = calendar_columns("step")
     wide = (
         fact.select("step", "nameOrig", "nameDest", "type", "amount", "date", datetime, hour, day_of_week)
-        .join(_small_side(types, TYPE_BROADCAST_ROWS), "type", "left")
+        .join(types, "type", "left")
         .join(acct, key, "left")
     )
     return wide.select(

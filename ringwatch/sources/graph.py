@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.config import BALANCE_COLUMNS, EDGE_COLUMNS, FLAG_COLUMNS
 from ringwatch.functions.columns import nan_to_null
+from ringwatch.session import materialize
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:
@@ -35,9 +36,10 @@ def scan_transactions(payments: DataFrame, accounts: DataFrame | None = None) ->
     """The payment graph: distinct payments with both endpoints among the accounts.
 
     A NaN amount or balance becomes null; every other value is kept as stored.
-    The endpoint checks are semi-joins against the account ids. Spark broadcasts
-    the id list when its measured size is small and otherwise shuffle-joins it,
-    with adaptive execution splitting the partitions of hot accounts.
+    Nearly all payments are between known accounts. The few unknown ids are
+    found among the distinct ids of both sides and written to a small table,
+    whose payments then drop out; Spark broadcasts it while its size allows, so
+    whole payments are shuffled only to remove copies.
     """
     g = dedupe_payments(payments.select(*EDGE_COLUMNS)).select(
         "tx_id",
@@ -49,9 +51,9 @@ def scan_transactions(payments: DataFrame, accounts: DataFrame | None = None) ->
         *[nan_to_null(c).alias(c) for c in BALANCE_COLUMNS],
     )
     if accounts is not None:
-        ids = accounts.select(F.col("id")).where(F.col("id").isNotNull())
-        g = g.join(ids.withColumnRenamed("id", "nameOrig"), "nameOrig", "left_semi")
-        g = g.join(ids.withColumnRenamed("id", "nameDest"), "nameDest", "left_semi")
+        unknown = materialize(derive_accounts(payments).join(accounts.select(F.col("id").alias("account_id")), "account_id", "left_anti"))
+        g = g.where("nameOrig IS NOT NULL AND nameDest IS NOT NULL")
+        g = g.join(unknown.toDF("nameOrig"), "nameOrig", "left_anti").join(unknown.toDF("nameDest"), "nameDest", "left_anti")
     return g.select(*EDGE_COLUMNS)
 
 
