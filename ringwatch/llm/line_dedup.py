@@ -32,9 +32,8 @@ SHORTEST_KEY = 10
 KEYS_PER_SHARD = 1 << 18
 SLOTS = 4
 MAX_KICKS = 500
-# Filters are sent to every executor only up to this size; past it every line
-# is looked up in the exact table, with the same result.
-FILTER_BROADCAST_BYTES = 64 << 20
+# References that meet a copy of their shard's filter in one task.
+REFS_PER_TASK = 1 << 18
 
 _WHITE = WHITE.encode()
 
@@ -202,34 +201,39 @@ def _changed(index: LineIndex, rows: DataFrame, sign: int) -> LineIndex:
             if (~adds).any():
                 made.delete(_numbers(changes["key"][~adds]))
             if adds.any() and not made.insert(_numbers(changes["key"][adds])):
-                raise ValueError("a line filter is full; build the index anew with more shards")
+                return pd.DataFrame({"shard": [key[0]], "filter": [None]})
         return pd.DataFrame({"shard": [key[0]], "filter": [made.table.tobytes()]})
 
-    filters = index.filters.groupBy("shard").cogroup(gained.union(lost).groupBy("shard")).applyInPandas(edit, "shard int, filter binary")
-    return LineIndex(refs, counts, materialize(filters), index.shards)
+    edited = materialize(index.filters.groupBy("shard").cogroup(gained.union(lost).groupBy("shard")).applyInPandas(edit, "shard int, filter binary"))
+    # A filter without room left is built anew, larger, from the exact counts.
+    full = edited.where("filter IS NULL").select("shard")
+    anew = _filters(counts.withColumn("shard", shard).join(full, "shard", "left_semi").drop("shard"), index.shards)
+    return LineIndex(refs, counts, materialize(edited.where("filter IS NOT NULL").unionByName(anew)), index.shards)
 
 
 def repeated_lines(index: LineIndex) -> DataFrame:
-    """The references (doc_id, key) to drop: shared keys outside the smallest document that holds them."""
-    refs, spark = index.refs, index.refs.sparkSession
-    size = index.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-    if size <= FILTER_BROADCAST_BYTES:
-        shards = index.shards
-        sent = spark.sparkContext.broadcast({r["shard"]: bytes(r["filter"]) for r in index.filters.collect()})
-
-        def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {s: CuckooFilter(np.frombuffer(t, np.uint16).reshape(-1, SLOTS)) for s, t in sent.value.items()}
-            for batch in batches:
-                found, shard = np.zeros(batch.num_rows, bool), batch["shard"].to_numpy()
-                keys = _numbers(batch["key"].to_pylist())
-                for s in np.unique(shard) if shards > 1 else [0]:
-                    at = np.flatnonzero(shard == s)
-                    if s in filters:
-                        found[at] = filters[s].contains(keys[at])
-                yield batch.filter(pa.array(found))
-
-        refs = refs.select("key", "doc_id", _shard(shards).alias("shard")).mapInArrow(maybe_shared, "key binary, doc_id bigint, shard int")
-    return refs.join(index.counts, "key").where("doc_id <> first_doc").select("doc_id", "key")
+    """The references (doc_id, key) to drop: shared keys outside the smallest document that holds them.
+
+    References are dealt by shard, a large shard's to several tasks, and each
+    task gets its shard's filter. Only keys that the filter may hold are looked
+    up in the exact table.
+    """
+    refs = index.refs.withColumn("shard", _shard(index.shards))
+    sizes = refs.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / REFS_PER_TASK).cast("int").alias("tasks"))
+    sizes = materialize(sizes)
+    dealt = refs.join(sizes, "shard").withColumn("task", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int"))
+    copies = index.filters.join(sizes, "shard").select("shard", "filter", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
+
+    def maybe_shared(held: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.select(["key", "doc_id"])
+        if not held.num_rows or not rows.num_rows:
+            return rows.slice(0, 0)
+        table = np.frombuffer(held["filter"][0].as_py(), np.uint16).reshape(-1, SLOTS)
+        return rows.filter(pa.array(CuckooFilter(table).contains(_numbers(rows["key"].to_pylist()))))
+
+    near = copies.groupBy("shard", "task").cogroup(dealt.select("shard", "task", "key", "doc_id").groupBy("shard", "task"))
+    found = near.applyInArrow(maybe_shared, "key binary, doc_id bigint")
+    return found.join(index.counts, "key").where("doc_id <> first_doc").select("doc_id", "key")
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:

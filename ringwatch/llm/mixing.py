@@ -100,15 +100,15 @@ def mixed_documents(
 
     # 1 - exp(-key) spreads the keys of documents of weight 1 evenly over 0 to 1.
     part = F.floor((1 - F.exp(-F.col("key"))) * F.col("ranges")).alias("range")
-    placed = rows.join(sources.withColumnRenamed("source", "from"), rows["source"].eqNullSafe(F.col("from"))).select(
-        "doc_id", "source", "size", "key", "source_size", "target", "epochs", "missing", part
-    )
-    by_range = placed.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+    with_source = lambda table: rows.join(table.withColumnRenamed("source", "from"), F.col("source").eqNullSafe(F.col("from"))).drop("from")
+    by_range = with_source(sources).groupBy("source", part).agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     filled = by_range.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
     ends = (F.col("before") < F.col("missing")) & (F.col("before") + F.col("words") >= F.col("missing"))
     last = filled.where(ends).select(F.col("source").alias("from"), F.col("range").alias("last_range"), "before")
-    found = placed.join(last, F.col("source").eqNullSafe(F.col("from")), "left").drop("from")
+    # One row per source in a table of known size, so documents need no shuffle to meet it.
+    cuts = materialize(sources.join(last, F.col("source").eqNullSafe(F.col("from")), "left").drop("from"))
+    found = with_source(cuts).withColumn("range", part)
 
     in_last = F.col("range") == F.col("last_range")
     order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ringwatch.llm.components import connected_components
+from ringwatch.operators.components import connected_components
 from ringwatch.llm.texts import chunks
 from ringwatch.session import materialize
 
@@ -87,7 +87,7 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     quarters = [F.bit_count(F.expr(f"shiftrightunsigned(fingerprint, {16 * k}) & 65535")) for k in range(4)]
     tile = sum((q * 32**k for k, q in enumerate(quarters)), F.lit(0)).cast("int")
     filed = distinct.select("fingerprint", tile.alias("tile"))
-    sizes = filed.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n"))
+    sizes = materialize(filed.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n")))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("n")).cast("int")
     blocks = materialize(
         filed.join(sizes, "tile").groupBy("tile", block.alias("block")).agg(F.collect_list("fingerprint").alias("prints"))
@@ -97,8 +97,11 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     left = blocks.select("tile", "block", "prints", step.alias("step")).select(
         (F.col("tile") + F.col("step.by")).alias("other"), F.col("step.same").alias("same"), F.col("block").alias("x"), F.col("prints").alias("left")
     )
+    # Each pair of blocks has a key of its own, so a crowded tile is no hot key.
+    meets = F.explode(F.sequence(F.when(F.col("same"), F.col("x")).otherwise(0), F.col("n") - 1)).alias("y")
+    left = left.join(sizes.withColumnRenamed("tile", "other"), "other").select("other", meets, "left")
     right = blocks.select(F.col("tile").alias("other"), F.col("block").alias("y"), F.col("prints").alias("right"))
-    pairs = left.join(right, "other").where("not same or x <= y").select("left", "right")
+    pairs = left.join(right, ["other", "y"]).select("left", "right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

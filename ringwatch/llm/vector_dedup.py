@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.llm.components import connected_components
+from ringwatch.operators.components import connected_components
 from ringwatch.llm.simhash import _forest
 from ringwatch.session import materialize
 
@@ -85,7 +85,8 @@ def bucket_links(distinct: DataFrame) -> DataFrame:
         "label", "vector", "first", "copies", "cells", F.posexplode("cells").alias("table", "cell")
     )
     sizes = place.groupBy("label", "table", "cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    filed = place.join(sizes, ["label", "table", "cell"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    sizes = materialize(sizes.select("label", "table", "cell", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    filed = place.join(sizes, ["label", "table", "cell"])
     own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
     meet = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     sent = filed.withColumn("own", own).withColumn("other", meet).select(
@@ -106,7 +107,8 @@ def bucket_links(distinct: DataFrame) -> DataFrame:
         return pd.DataFrame(dict(zip(("a", "b", "n"), columns, strict=True)))
 
     key = ["label", "table", "cell", "x", "y"]
-    groups = max(1, distinct.count() * TABLES // ROWS_PER_GROUP)
+    # A vector is sent once for each block of each of its buckets.
+    groups = 1 + (sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // ROWS_PER_GROUP
     return sent.groupBy(F.pmod(F.xxhash64(*key), F.lit(groups))).applyInPandas(compare, "a bigint, b bigint, n bigint")
 
 

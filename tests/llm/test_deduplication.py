@@ -9,7 +9,7 @@ import numpy as np
 from xxhash import xxh64_intdigest
 
 from ringwatch.llm import line_dedup, simhash, substring_dedup, vector_dedup
-from ringwatch.llm.components import connected_components
+from ringwatch.operators.components import connected_components
 from ringwatch.llm.texts import WHITE
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -44,6 +44,18 @@ def test_line_index_is_reversible(docs):
     assert drops(line_dedup.delete_documents(grown, more.select("doc_id"))) == drops(small)
 
 
+def test_line_index_outgrows_its_filters(spark, monkeypatch):
+    """Many more shared lines than the first filters have room for, in many shards and tasks."""
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 40)
+    monkeypatch.setattr(line_dedup, "REFS_PER_TASK", 50)
+    made = lambda ids, lines: spark.createDataFrame([(d, "\n".join(f"the shared line number {k}" for k in lines)) for d in ids], "doc_id bigint, text string")
+    drops = lambda index: sorted((r.doc_id, bytes(r.key)) for r in line_dedup.repeated_lines(index).collect())
+    few, many = made(range(3), range(90)), made(range(3, 6), range(50, 3000))
+    grown = line_dedup.insert_documents(line_dedup.build_index(few), many)
+    assert drops(grown) == drops(line_dedup.build_index(few.union(many)))
+    assert len(drops(line_dedup.delete_documents(grown, many.select("doc_id")))) == 180
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = np.random.default_rng(1).integers(0, 1 << 63, (5000, 2)).astype(np.uint64)
     held = line_dedup.CuckooFilter.sized(4000)
@@ -116,3 +128,17 @@ def test_columns_ids_and_empty_tables(docs, nothing, loose):
     passages = [(r.doc_id, r.n_removed > 0) for r in substring_dedup.repeated_passages_removed(loose).collect()]
     assert sorted(passages, key=str) == [(7, False), (7, False), (9, True), (None, False), (None, False)]
     assert sorted((r.doc_id for r in simhash.keep_one_of_each(loose).collect()), key=str) == [7, 7, None, None]
+
+
+def test_crowded_blocks_lose_no_links(docs, texts, spark, monkeypatch):
+    """Blocks and groups of a few rows, with most rows in one tile and one bucket."""
+    groups = lambda: sorted(map(tuple, simhash.near_duplicates(docs).collect()), key=str)
+    rng = np.random.default_rng(8)
+    close = [(k, (np.eye(6)[k % 2] + rng.normal(size=6) * 0.12).tolist(), 1) for k in range(120)]
+    vectors = spark.createDataFrame(close, "vec_id bigint, embedding array<double>, label int")
+    links = lambda: sorted(map(tuple, vector_dedup.linked_vectors(vectors).collect()))
+    whole = groups(), links()
+    monkeypatch.setattr(simhash, "BLOCK", 3)
+    monkeypatch.setattr(vector_dedup, "BLOCK", 4)
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_GROUP", 50)
+    assert (groups(), links()) == whole
