@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.config import ASSOCIATION_SEED_FLAGS
-from ringwatch.operators import cases, chains, communities, fan, layering, thresholds
+from ringwatch.operators import cases, chains, communities, fan, habits, layering, thresholds
 from ringwatch.plans.run import PaymentRun
 from ringwatch.plans.scoring import first_pass
 from ringwatch.session import scratch_path
@@ -173,3 +173,13 @@ def fraud_cases(spark: SparkSession, root: str) -> DataFrame:
         write_table(table, f"{path}/{name}")
         stored.append(spark.read.schema(table.schema).parquet(f"{path}/{name}"))
     return cases.fraud_cases(*stored)
+
+
+def pass_through_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the money each account receives it pays out again, and how soon."""
+    return habits.pass_through_accounts(PaymentRun.open(spark, root).graph)
+
+
+def unusual_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments far larger than anything their sender paid before."""
+    return habits.unusual_payments(PaymentRun.open(spark, root).graph)

@@ -276,10 +276,12 @@ def _first_cycle_paths(
         size = first_batch
         while need > 0:
             pool = p if after is None else p.where(F.col("tx_id") > F.lit(after))
-            firsts = materialize(pool.orderBy("tx_id").limit(size))
-            last = firsts.agg(F.max("tx_id")).first()[0]
-            if last is None:
+            left = pool.count()
+            if not left:
                 break
+            # A range of ids with about ``size`` payments, cut off where a sketch of all ids says.
+            last = pool.agg(F.percentile_approx("tx_id", min(1.0, size / left))).first()[0]
+            firsts = materialize(pool.where(F.col("tx_id") <= last))
             top = materialize(_closed_paths(p, edges, firsts, k).orderBy("tx_ids").limit(need))
             got = top.count()
             if got:

@@ -2,7 +2,8 @@
 
 Most reports read the same payment graph and the same scored accounts. A run
 builds each once, checkpoints it to the session's checkpoint folder, and hands
-the same result to every query of the session that reads the same folder.
+the same result to every query of the session that reads the same folder, until
+new data arrives there.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ class PaymentRun:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, config: DetectionConfig = DetectionConfig()) -> PaymentRun:
-        """The run for this session, folder and configuration, created on first use."""
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), config)
+        """The run for this session, folder and configuration, created on first use and again when an input changes."""
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), config, tables.versions(spark, root))
         run = cls._open.get(key)
         if run is None:
             run = cls._open[key] = cls(spark, root, config)

@@ -34,3 +34,14 @@ def read_signal_weights(spark: SparkSession, root: str) -> DataFrame:
 def read_payment_reviews(spark: SparkSession, root: str) -> DataFrame:
     """One row per investigator's review of a payment, open ones included."""
     return spark.read.schema(schemas.PAYMENT_REVIEWS).parquet(_path(root, "payment_reviews"))
+
+
+def versions(spark: SparkSession, root: str) -> tuple:
+    """Size and time of the last change of each input table, which tell whether new data has arrived."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in ("payments", "accounts", "payment_pages", "signal_weights"):
+        path = jvm.org.apache.hadoop.fs.Path(_path(root, name))
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            found.append((name, files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()))
+    return tuple(found)

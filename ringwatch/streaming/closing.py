@@ -44,8 +44,8 @@ def _day(step: str = "step"):
 
 
 def file_by_day(rows: DataFrame, path: str) -> None:
-    """Write state rows one folder per day, with each step's rows in one file per batch."""
-    rows.withColumn("day", _day()).repartition("day", "step").write.mode("overwrite").partitionBy("day").parquet(path)
+    """Write state rows one folder per day; Spark splits a busy day, or a busy hour, over several tasks."""
+    rows.withColumn("day", _day()).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def rows_of_steps(filed: DataFrame, steps: DataFrame) -> DataFrame:
