@@ -90,8 +90,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     """Hash of the language, five code points (c0 the latest) and count over the texts of ``docs`` that teach the model.
 
     Ordinary texts have at most one symbol for ten spaces and no more capitals than small letters.
-    The others would make symbols between words look usual, so they teach only languages in
-    which they are the majority.
+    The others would make symbols between words look usual, so they count by the cube of their
+    share in a language: hardly at all beside much prose, fully where there is nothing else.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,10 +125,10 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     counts = docs.select("text", "lang").mapInArrow(count, f"{columns}, language bigint, plain boolean, n bigint")
     counts = materialize(counts.groupBy("language", "plain", *_NAMES).agg(F.sum("n").alias("n")))
     # Each text has one end mark, so these count texts.
-    texts = counts.where(F.col("c0") == _END).groupBy("language").agg(F.sum(F.when(F.col("plain"), F.col("n")).otherwise(-F.col("n"))).alias("more"))
-    odd = texts.where("more < 0").select("language", F.lit(True).alias("odd"))
-    taught = counts.join(F.broadcast(odd), "language", "left").where(F.col("plain") | F.col("odd"))
-    return taught.groupBy("language", *_NAMES).agg(F.sum("n").alias("n"))
+    texts = counts.where(F.col("c0") == _END).groupBy("language").agg((F.sum(F.when(F.col("plain"), 0).otherwise(F.col("n"))) / F.sum("n")).alias("odd"))
+    weight = F.when(F.col("plain"), 1.0).otherwise(F.pow("odd", F.lit(3.0)))
+    taught = counts.join(F.broadcast(texts), "language").groupBy("language", *_NAMES).agg(F.floor(F.sum(F.col("n") * weight)).alias("n"))
+    return taught.where("n > 0")
 
 
 @dataclass
@@ -304,6 +304,9 @@ def judged_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject; rows without a doc_id stay."""
+    """``docs`` without the documents that the rules reject.
+
+    Rows without a doc_id stay. Rows that repeat a doc_id are one document: all go if one is rejected.
+    """
     rejected = judged_documents(docs).where("not kept").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
