@@ -30,7 +30,7 @@ from ringwatch.session import materialize
 
 ORDER = 5
 # Text read at a time, and distinct n-grams that a task holds before it passes them on.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 HELD_NGRAMS = 200_000
 
 LEAST_WORDS = 20
