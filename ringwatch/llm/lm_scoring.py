@@ -1,10 +1,10 @@
 """Scores of whole texts under a language model trained on the same table.
 
 One document in ten is held out by the checksum of its id; the others teach
-the model. Spark counts their words and pairs of subword ids. The attention
-weights are trained on sampled passages: a fixed share of all training text
-and a fixed amount on top, so that small tables suffice too. Passages are dealt
-over shards that train side by side from shared weights and are averaged.
+the model. Spark counts their words and pairs of subword ids, and cuts all their
+text into passages. Passages are dealt over shards that train attention weights
+side by side from shared weights and are averaged. Each passage is read once; a
+small table's passages are read again until there are enough steps.
 
 For comparison each text also gets the score of single words by their smoothed
 frequency in the training documents.
@@ -22,20 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.llm.attention_model import BLOCK, SYMBOLS, AttentionModel, PairChances, Trainer, initial_weights
+from ringwatch.llm.attention_model import BLOCK, OTHER, SYMBOLS, AttentionModel, PairChances, Trainer, initial_weights
 from ringwatch.llm.subwords import word_encoder
 from ringwatch.llm.texts import chunks, collected, hash_words, split_words, sum_by_text
 from ringwatch.session import materialize
 
 SUBWORDS = 50_257
 SEPARATOR = SUBWORDS  # stands before and after every text
-PASSAGE = 64 * BLOCK
+PASSAGE = 256 * BLOCK
 TOGETHER = 256  # blocks scored at a time, few enough for the processor's cache
-SAMPLED_SHARE = 0.01
-SAMPLED_CHARACTERS = 4_000_000
-PASSAGES_PER_SHARD = 1_000
-LEAST_STEPS = 1_500  # a small table's passages are read again until there are so many steps, 10 times at most
-ROUNDS = ((0.004, 2), (0.0015, 1))  # learning rate, passes over the passages
+PASSAGES_PER_SHARD = 2_000
+LEAST_STEPS = 1_500  # a small table's passages are read again until there are so many steps, 30 times at most
+RATES = (0.004, 0.0015)  # learning rate of each round; the rounds share the passages
 ADDED = 0.1
 # Words with at least this share of all tokens are sent to every task: five
 # million at the very most. The counts of all others reach their texts by a join.
@@ -98,26 +96,20 @@ class _Subwords:
         counts = np.concatenate([between.field("counts").to_numpy(), np.repeat(times, self.sizes[:-1] - 1)])
         return _merged([pd.Series(counts, index=keys)])
 
-    def passages(self, sequence: np.ndarray, share: float) -> list[bytes]:
-        """Ids of passages chosen by a checksum of their first words; all of a short chunk, repeated to full length."""
-        whole = PASSAGE + BLOCK + 1
-        ends = np.cumsum(self.sizes[sequence])
-        if ends[-1] < whole:
-            return [np.resize(self.ids(sequence), whole).tobytes()]
-        hashes = np.append(self.hashes, np.uint64(0))
-        begins = np.searchsorted(ends, np.arange(0, ends[-1] - whole + 1, PASSAGE), "right")
-        chosen = [b for b in begins if zlib.crc32(hashes[sequence[b : b + BLOCK]].tobytes()) < share * 2**32]
-        found = (self.ids(sequence[b : b + whole])[:whole] for b in chosen)
-        return [ids.tobytes() for ids in found if len(ids) == whole]
+    def passages(self, sequence: np.ndarray) -> list[bytes]:
+        """Ids in passages that cover the whole sequence, each with a block before it; a short sequence is repeated."""
+        whole, ids = PASSAGE + BLOCK + 1, self.ids(sequence)
+        if len(ids) < whole:
+            return [np.resize(ids, whole).tobytes()]
+        last = len(ids) - whole
+        return [ids[at : at + whole].tobytes() for at in (*range(0, last, PASSAGE), last)]
 
 
 def training_statistics(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """kind, key, n, ids: counts of word hashes and subword pairs by task, and sampled passages."""
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    share = min(1.0, SAMPLED_SHARE + SAMPLED_CHARACTERS / max(1, characters))
+    """kind, key, n, ids: counts of word hashes and subword pairs by task, and numbered passages."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = [], []
+        words, pairs, cut = [], [], 0
         for batch in chunks(batches):
             teaches = ~held_out(batch["doc_id"].to_pylist())
             batch = batch.filter(pa.array(teaches))
@@ -129,9 +121,9 @@ def training_statistics(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
             pairs.append(own.pairs(sequence, times))
             if len(words) == 8:
                 words, pairs = [_merged(words)], [_merged(pairs)]
-            chosen = own.passages(sequence, share)
-            if chosen:
-                yield _statistics(PASSAGES, np.zeros(len(chosen), np.int64), np.zeros(len(chosen), np.int64), chosen)
+            passages = own.passages(sequence)
+            yield _statistics(PASSAGES, np.arange(cut, cut + len(passages)), np.ones(len(passages)), passages)
+            cut += len(passages)
         for kind, parts in ((WORD, words), (PAIR, pairs)):
             if parts:
                 whole = _merged(parts)
@@ -156,59 +148,72 @@ class LanguageModel:
     """Everything a task needs to score texts."""
 
     attention: AttentionModel
-    symbols: np.ndarray
-    rest: np.ndarray
+    ranks: np.ndarray
     frequent: np.ndarray
     frequent_score: np.ndarray
 
     def log10_chances(self, own: _Subwords) -> np.ndarray:
         """log10 of the chance of each text, its end included."""
         stream, start, length = own.blocks()
-        ids = self.symbols[stream]
+        ids = self.ranks[stream]
         rows, targets = ids[:-1].reshape(-1, BLOCK), ids[1:].reshape(-1, BLOCK)
         chance = np.zeros(rows.shape)
         for k in range(0, len(rows) - 1, TOGETHER):
             end = k + 1 + TOGETHER
             chance[k + 1 : end] = self.attention.log_chance(rows[k:end], targets[k + 1 : end])
         places = np.arange(int(length.sum())) + np.repeat(start - (np.cumsum(length) - length), length)
-        value = chance.ravel()[places] + self.rest[stream[places + 1]]
-        return sum_by_text(value, length) / np.log(10)
+        return sum_by_text(chance.ravel()[places], length) / np.log(10)
 
 
-def _symbols(pairs: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, PairChances]:
-    """Symbol of each subword id, log-chance of an id given that it has no symbol of its own, and pair chances."""
-    before, after = np.divmod(pairs["key"], SUBWORDS + 1)
-    counts = np.bincount(after, pairs["n"], SUBWORDS + 1)
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Number of each subword id in the model: by frequency, with the separator among the ids that have a symbol."""
     order = np.argsort(-counts[:SUBWORDS], kind="stable")
-    symbols = np.full(SUBWORDS + 1, SYMBOLS - 1)
-    symbols[order[: SYMBOLS - 2]] = np.arange(SYMBOLS - 2)
-    symbols[SEPARATOR] = SYMBOLS - 2
-    others = symbols == SYMBOLS - 1
-    rest = np.zeros(SUBWORDS + 1)
-    rest[others] = np.log((counts[others] + 0.5) / (counts[others] + 0.5).sum())
-    table = np.bincount(symbols[before] * SYMBOLS + symbols[after], pairs["n"], SYMBOLS * SYMBOLS)
-    return symbols, rest, PairChances.from_counts(table.reshape(SYMBOLS, SYMBOLS))
+    ranks = np.empty(SUBWORDS + 1, np.int64)
+    ranks[np.insert(order, OTHER - 1, SEPARATOR)] = np.arange(SUBWORDS + 1)
+    return ranks
 
 
-def _trained(passages: DataFrame, symbols: np.ndarray, pairs: PairChances) -> dict[str, np.ndarray]:
+def _pair_chances(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray, PairChances]:
+    """Count of each subword id, its number in the model, and the chances of pairs of symbols.
+
+    Spark sums the pairs; at most one row for each id, and for each pair of symbols, is collected.
+    """
+    before, after = F.floor(F.col("key") / (SUBWORDS + 1)).cast("int"), (F.col("key") % (SUBWORDS + 1)).cast("int")
+    found = collected(pairs.groupBy(after.alias("id")).agg(F.sum("n").alias("n")))
+    counts = np.bincount(found["id"].astype(np.int64), found["n"], SUBWORDS + 1)
+    ranks = _ranks(counts)
+    symbols = pa.table({"id": np.arange(SUBWORDS + 1, dtype=np.int32), "symbol": np.minimum(ranks, OTHER)})
+    symbols = pairs.sparkSession.createDataFrame(symbols)
+    first, second = (F.broadcast(symbols.toDF(name, f"{name}_symbol")) for name in ("before", "after"))
+    named = pairs.select(before.alias("before"), after.alias("after"), "n").join(first, "before").join(second, "after")
+    code = F.col("before_symbol") * SYMBOLS + F.col("after_symbol")
+    summed = collected(named.groupBy(code.alias("code")).agg(F.sum("n").alias("n")))
+    table = np.bincount(summed["code"].astype(np.int64), summed["n"], SYMBOLS * SYMBOLS).reshape(SYMBOLS, SYMBOLS)
+    by_rank = np.empty(SUBWORDS + 1)
+    by_rank[ranks] = counts
+    return counts, ranks, PairChances.from_counts(table, by_rank[OTHER:])
+
+
+def _trained(passages: DataFrame, ranks: np.ndarray, pairs: PairChances) -> dict[str, np.ndarray]:
     """Average the weights that shards of passages reach from the same start, round by round."""
     weights = initial_weights()
     shapes = {name: w.shape for name, w in weights.items()}
     context = passages.sparkSession.sparkContext
     count = passages.count()
     shards = max(1, count // PASSAGES_PER_SHARD)
-    again = min(10, max(1, LEAST_STEPS // max(1, 3 * count)))
-    dealt = passages.repartition(shards, F.xxhash64("ids"))
-    for rate, passes in ROUNDS:
-        start = context.broadcast((weights, symbols, pairs))
-
-        def learn(batches: Iterator[pa.RecordBatch], start=start, rate=rate, passes=passes * again) -> Iterator[pa.RecordBatch]:
-            weights, symbols, pairs = start.value
+    passes = min(30, max(1, LEAST_STEPS // max(1, count)))
+    for k, rate in enumerate(RATES):
+        start = context.broadcast((weights, ranks, pairs))
+        # Copies of one text have different numbers, so they spread over the shards.
+        dealt = passages.where(F.col("key") % len(RATES) == k).repartition(shards, F.xxhash64("key", "ids"))
+
+        def learn(batches: Iterator[pa.RecordBatch], start=start, rate=rate) -> Iterator[pa.RecordBatch]:
+            weights, ranks, pairs = start.value
             trainer = Trainer(AttentionModel(pairs, {k: w.copy() for k, w in weights.items()}), rate)
             for batch in batches:
                 for _ in range(passes):
                     for ids in batch["ids"].to_pylist():
-                        own = symbols[np.frombuffer(ids, np.uint16)]
+                        own = ranks[np.frombuffer(ids, np.uint16)]
                         trainer.learn(own[:-1].reshape(-1, BLOCK), own[BLOCK + 1 :].reshape(-1, BLOCK))
             if trainer.step:
                 flat = np.concatenate([w.ravel() for w in trainer.model.weights.values()])
@@ -234,23 +239,20 @@ def scored_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     context = docs.sparkSession.sparkContext
     gathered = materialize(training_statistics(docs, tokenizer_dir))
-    pairs = gathered.where(F.col("kind") == PAIR).groupBy("key").agg(F.sum("n").alias("n"))
-    pairs = collected(pairs)
+    counts, ranks, chances = _pair_chances(gathered.where(F.col("kind") == PAIR))
     words = materialize(gathered.where(F.col("kind") == WORD).groupBy("key").agg(F.sum("n").alias("n")))
     distinct, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    ends = int(pairs["n"][pairs["key"] % (SUBWORDS + 1) == SEPARATOR].sum())
+    ends = int(counts[SEPARATOR])
     tokens, kinds = total + ends, distinct + (ends > 0)
     below = np.log10(tokens + ADDED * (kinds + 1))
     frequent = collected(words.where(F.col("n") >= max(1, FREQUENT_SHARE * tokens)))
     frequent_hashes = frequent["key"].astype(np.int64).view(np.uint64)
     by_hash = np.argsort(frequent_hashes)
-    symbols, rest, chances = _symbols(pairs)
-    weights = _trained(gathered.where(F.col("kind") == PASSAGES), symbols, chances)
+    weights = _trained(gathered.where(F.col("kind") == PASSAGES), ranks, chances)
     model = context.broadcast(
         LanguageModel(
             attention=AttentionModel(chances, weights),
-            symbols=symbols,
-            rest=rest,
+            ranks=ranks,
             frequent=frequent_hashes[by_hash],
             frequent_score=np.log10(frequent["n"][by_hash] + ADDED) - below,
         )
