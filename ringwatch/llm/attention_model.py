@@ -201,10 +201,12 @@ class AttentionModel:
         if not self.training:
             return (np.log(chance),)
         dy = self._against(y, u, spot)
+        back = np.empty_like(near)
         for g in range(GROUPS):
             part = slice(cuts[g], cuts[g + 1])
-            to_h[order[part]] += dy[part] @ w["inside"][g].T
-            to_inside[g] = near[part].T @ dy[part]
+            np.matmul(dy[part], w["inside"][g].T, out=back[part])
+            np.matmul(near[part].T, dy[part], out=to_inside[g])
+        to_h[order] += back
         return np.log(chance), to_h, {"group": h.T @ d_group, "inside": to_inside, **further}
 
     @staticmethod
@@ -228,7 +230,11 @@ class AttentionModel:
         d_seen = dh + d_up @ w["up"].T
         dc = (d_seen @ w["mix"].T).reshape(c.shape)
         da = dc @ near.transpose(0, 2, 1)
-        du = np.where(u > LEAST, 8 * a * (da - (da * a).sum(2, keepdims=True)) / np.maximum(u, LEAST), 0)
+        da -= np.einsum("bij,bij->bi", da, a)[:, :, None]
+        du = 8 * a
+        du *= da
+        du /= np.maximum(u, LEAST)
+        du *= u > LEAST
         dq = (du @ near).reshape(-1, WIDTH)
         d_near = du.transpose(0, 2, 1) @ q + a.transpose(0, 2, 1) @ dc
         dx = np.zeros_like(x)
