@@ -6,6 +6,7 @@ import hashlib
 import string
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 from ringwatch.llm import line_dedup, simhash, substring_dedup, vector_dedup
@@ -80,6 +81,13 @@ def test_passages_match_brute_force(docs, texts):
     assert removed > 500
 
 
+def test_blocks_reach_python_a_few_at_a_time(docs, spark):
+    assert substring_dedup.repeated_passages_removed(docs).count() == docs.count()
+    size = lambda batches: (pa.record_batch([pa.array([b.nbytes])], ["n"]) for b in batches)
+    blocks = spark.range(0, 24, 1, 1).selectExpr("id AS block", "repeat(cast(id AS string), 1000000) AS texts")
+    assert max(r.n for r in blocks.mapInArrow(size, "n bigint").collect()) <= substring_dedup.BATCH_BYTES + 3_000_000
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     prints = {}
     for k, t in texts.items():
