@@ -186,3 +186,16 @@ def test_cycle_paths_in_small_batches_match_brute_force(spark):
     on = cycles.cycles_flag(g, 4)
     got = [(r.length, list(r.tx_ids)) for r in cycles.cycle_paths(g, on, 4, 7, first_batch=1).collect()]
     assert got == brute_paths(edges, 4, 7)
+
+
+def test_cycle_searches_join_numbers(spark, monkeypatch):
+    joined, search = set(), cycles._search
+
+    def watched(edges, *args, **kwargs):
+        joined.add(edges.schema["src"].dataType.simpleString())
+        return search(edges, *args, **kwargs)
+
+    monkeypatch.setattr(cycles, "_search", watched)
+    found = cycles.shortest_cycles(_graph(spark, [(1, 2), (2, 3), (3, 1), (4, 4), (3, 5)]), 3)
+    assert sorted(map(tuple, found.collect())) == [("A1", 3), ("A2", 3), ("A3", 3), ("A4", 1)]
+    assert joined == {"bigint"}
