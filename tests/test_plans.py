@@ -10,7 +10,7 @@ from ringwatch.operators import chains, communities, fan
 from ringwatch.plans import measures, reports, scoring
 from ringwatch.plans.star import build_star
 from ringwatch.sources import parquet, tables
-from ringwatch.sources.graph import scan_transactions
+from ringwatch.sources.graph import dedupe_payments, scan_transactions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -36,6 +36,16 @@ def test_detectors_stay_in_the_jvm(spark):
         assert not any(n in text for n in PAIR_NODES), text
 
 
+def test_payments_are_dealt_out_once(spark):
+    g = fixture.payments(spark)
+    # A payment that comes once drops out of the grouping by a broadcast of the repeated rows.
+    assert "LeftAnti, BuildRight" in plan(dedupe_payments(g))
+    # One shuffle finds drains, a second one makes their accounts distinct.
+    assert plan(chains.drain_accounts(g)).count("Exchange hashpartitioning") == 2
+    # Senders are told apart only in groups with enough payments.
+    assert "LeftSemi" in plan(fan.fan_in_flag(g))
+
+
 def test_reports_have_no_pair_joins(spark):
     acc = fixture.accounts(spark)
     g = scan_transactions(fixture.payments(spark), acc)
