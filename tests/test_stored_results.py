@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import fixture
 import pytest
 from compare import data_dir, same_rows
 from pyspark.sql import functions as F
@@ -63,6 +64,14 @@ def test_refresh_rewrites_only_touched_dates(spark, scratch):
     assert same_rows(stored(), want)
 
 
+def test_copies_count_from_their_first_delivery(spark):
+    first, accounts = fixture.payments(spark), fixture.accounts(spark)
+    again = first.where("tx_id <= 5").withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 20 DAYS"))
+    graph = scan_transactions(again.union(first), accounts, earliest="loaded_at")
+    assert same_rows(graph.drop("loaded_at").collect(), scan_transactions(first, accounts).collect())
+    assert graph.select("loaded_at").distinct().collect() == first.select("loaded_at").distinct().collect()
+
+
 def scores(spark, raised: dict):
     rows = [(a, *(int(f.removesuffix("_flag") in s) for f in FLAG_COLUMNS), 10.0 * len(s)) for a, s in raised.items()]
     return spark.createDataFrame(rows, "account_id string, " + ", ".join(f"{f} int" for f in FLAG_COLUMNS) + ", risk_score double")
