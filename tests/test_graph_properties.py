@@ -170,6 +170,21 @@ def test_label_propagation_is_order_free(spark):
     assert labels["Z1"] == "Z1"
 
 
+def test_label_rounds_join_numbers(spark, monkeypatch):
+    written, write = [], labelprop.materialize
+
+    def watched(df, **kwargs):
+        written.append(dict(df.dtypes))
+        return write(df, **kwargs)
+
+    monkeypatch.setattr(labelprop, "materialize", watched)
+    # A10 comes before A9 as text: the pair agrees on A10, whatever order the accounts come in.
+    g = _graph(spark, [(9, 10), (10, 9), (9, 9)])
+    acc = spark.createDataFrame([("A9",), ("A10",), ("A2",)], "id string")
+    assert sorted(map(tuple, labelprop.assign_communities(g, acc, rounds=1).collect())) == [("A10", "A10"), ("A2", "A2"), ("A9", "A10")]
+    assert [w["label"] for w in written if "label" in w] == ["bigint"]
+
+
 @pytest.mark.parametrize("hub", [2, 200])
 def test_hub_split_keeps_cycles_through_hubs(spark, hub):
     # A star hub H0 on two cycles and a long spoke that is on none.
