@@ -23,15 +23,17 @@ def detector_hits(graph: DataFrame, accounts: DataFrame, config: DetectionConfig
     """One row per payment of each hit: ``signal, place, step, part`` name the hit, ``tx_id`` the payment.
 
     Pairs that share a payment come as one hit already, see ``chains.drain_hits``.
+    Crowded groups and members of dense communities are few; they are written
+    first, so that their size shows and payments need no shuffle to meet them.
     """
-    crowded = fan.fan_in_counts(graph).where(F.col("stepcounter") > config.fan_in_threshold)
+    crowded = materialize(fan.crowded_groups(graph, config.fan_in_threshold).select("account_id", "step"))
     bursts = graph.select("tx_id", F.col("nameDest").alias("account_id"), "step").join(
-        crowded.select("account_id", "step"), ["account_id", "step"], "left_semi"
+        crowded, ["account_id", "step"], "left_semi"
     )
     rings = communities.dense_communities(
         graph, accounts, config.dense_min_ratio, config.dense_min_members, config.dense_max_members, config.money_scale
     )
-    members = accounts.join(rings, "community_id", "left_semi").select("id", "community_id")
+    members = materialize(accounts.join(rings, "community_id", "left_semi").select("id", "community_id"))
     inside = graph.join(members.toDF("nameOrig", "ring"), "nameOrig").join(members.toDF("nameDest", "ring"), ["nameDest", "ring"])
     found = {
         "fan_in": bursts,
@@ -60,9 +62,12 @@ def case_payments(hits: DataFrame) -> DataFrame:
 
 
 def case_tables(graph: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The payments of each case, once each with all their signals, and the accounts that sent or received them."""
+    """The payments of each case, once each with all their signals, and the accounts that sent or received them.
+
+    The payments are written first, for the accounts are read from them.
+    """
     signals = members.groupBy("case_id", "tx_id").agg(F.array_sort(F.collect_set("signal")).alias("signals"))
-    payments = signals.join(graph.select("tx_id", "nameOrig", "nameDest", "step", "type", "amount"), "tx_id")
+    payments = materialize(signals.join(graph.select("tx_id", "nameOrig", "nameDest", "step", "type", "amount"), "tx_id"))
     ends = payments.select("case_id", F.explode(F.array("nameOrig", "nameDest")).alias("account_id")).distinct()
     return payments, ends
 

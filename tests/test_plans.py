@@ -6,7 +6,7 @@ import fixture
 from compare import data_dir
 from pyspark.sql import functions as F
 
-from ringwatch.operators import chains, communities, fan
+from ringwatch.operators import cases, chains, communities, fan
 from ringwatch.plans import measures, reports, scoring
 from ringwatch.plans.star import build_star
 from ringwatch.sources import parquet, tables
@@ -46,6 +46,21 @@ def test_payments_are_dealt_out_once(spark):
     assert "LeftSemi" in plan(fan.fan_in_flag(g))
 
 
+def test_only_payments_that_meet_are_dealt_out(spark):
+    g = fixture.payments(spark)
+    for df in (chains.drain_accounts(g), chains.drain_pairs(g), chains.transfer_cashout_flag(g), chains.transfer_cashout_hits(g)):
+        assert "[place#" in plan(df) and "LeftSemi, BuildRight" in plan(df)
+
+
+def test_few_hits_meet_payments_by_broadcast(spark):
+    """Dense members and case payments are written before they are joined, so no plan computes them again."""
+    g, acc = fixture.payments(spark), fixture.accounts(spark)
+    rings = communities.ring_to_ring_payments(g, acc, communities.dense_community_flag(g, acc))
+    assert plan(rings).count("BroadcastHashJoin") == 2 and "LeftSemi" not in plan(rings)
+    _, people = cases.case_tables(g, cases.case_payments(cases.detector_hits(g, acc)))
+    assert "Join" not in plan(people)
+
+
 def test_reports_have_no_pair_joins(spark):
     acc = fixture.accounts(spark)
     g = scan_transactions(fixture.payments(spark), acc)
