@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import shutil
 from collections import defaultdict, deque
@@ -56,6 +57,7 @@ def test_passed_on_money_matches_a_queue(spark, seed):
 def test_new_payments_are_seen(spark, scratch):
     folder = f"{scratch}/tables"
     shutil.copytree(data_dir("sf0.001"), folder, copy_function=shutil.copyfile)
+    os.chmod(folder, 0o755)  # the copy of a read-only folder is read-only too
     count = lambda: graph_jobs.scan_transactions(spark, folder).count()
     before = count()
     fixture.payments(spark, [(1, *spark.read.parquet(f"{folder}/accounts.parquet").limit(1).select("id", "id").first(), 3, "PAYMENT", 1.0, 1.0)]).write.parquet(f"{folder}/more")
