@@ -10,7 +10,7 @@ from ringwatch.operators import cases, chains, communities, cycles, fan
 from ringwatch.plans import measures, reports, scoring
 from ringwatch.plans.star import build_star
 from ringwatch.sources import parquet, tables
-from ringwatch.sources.graph import dedupe_payments, scan_transactions
+from ringwatch.sources.graph import dedupe_payments, payments_of, scan_transactions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -65,6 +65,15 @@ def test_cycle_searches_find_counterparties_dealt_out(spark, monkeypatch):
     assert len(steps) == 2 and not any("Exchange hashpartitioning" in step for step in steps)
 
 
+def test_payments_of_few_accounts_are_picked_out_by_broadcast(spark):
+    g = fixture.payments(spark)
+    seeds = spark.createDataFrame([("B1",), ("R4",)], "account_id string")
+    picked = payments_of(g, seeds, "nameDest")
+    assert "Exchange hashpartitioning" not in plan(picked)
+    assert sorted(r.tx_id for r in picked.collect()) == [1, 16, 24, 25]
+    assert "[hash#" in plan(communities.association_accounts(g, seeds))
+
+
 def test_few_hits_meet_payments_by_broadcast(spark):
     """Dense members and case payments are written before they are joined, so no plan computes them again."""
     g, acc = fixture.payments(spark), fixture.accounts(spark)
