@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ringwatch.functions.columns import event_hour_end, nan_to_null
 from ringwatch.operators.chains import drain_pairs, transfer_cashout_pairs
+from ringwatch.session import materialize
+from ringwatch.sources.graph import between_accounts, one_per_tx_id, payments_of, unknown_accounts
 from ringwatch.streaming.closing import batch_folder, file_by_day, read_state, rows_of_steps
 
 FILED = "tx_id long, step int, nameOrig string, nameDest string, type string, amount double, newbalanceOrig double"
@@ -46,20 +48,16 @@ TRANSFER_CASHOUT = PairRule(
 
 def counted_payments(payments: DataFrame, accounts: DataFrame, lateness_hours: int = 72) -> DataFrame:
     """Payments that count for alerts: known step, both endpoints accounts, loaded soon enough after their hour."""
-    ids = accounts.select("id")
-    return (
-        payments.where(F.col("loaded_at") <= event_hour_end("step") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        .join(ids.withColumnRenamed("id", "nameOrig"), "nameOrig", "left_semi")
-        .join(ids.withColumnRenamed("id", "nameDest"), "nameDest", "left_semi")
-    )
+    in_time = payments.where(F.col("loaded_at") <= event_hour_end("step") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    return between_accounts(in_time, unknown_accounts(in_time, accounts))
 
 
 def pair_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, rule: PairRule, base: str) -> None:
     """File the batch's new payments and write every pair that one of them completes."""
     spark = batch.sparkSession
     amounts = {c: nan_to_null(c) for c in ("amount", "newbalanceOrig")}
-    new = counted_payments(batch, accounts).withColumns(amounts).dropDuplicates(["tx_id"])
-    new = new.select("tx_id", "step", "nameOrig", "nameDest", "type", "amount", "newbalanceOrig")
+    new = counted_payments(batch, accounts).withColumns(amounts)
+    new = one_per_tx_id(new.select("tx_id", "step", "nameOrig", "nameDest", "type", "amount", "newbalanceOrig"))
     filed = read_state(spark, base, "payments", f"{FILED}, day int")
     if filed is not None:
         # Repeated deliveries are copies, so they lie on the same steps.
@@ -70,10 +68,14 @@ def pair_batch(batch: DataFrame, batch_id: int, accounts: DataFrame, rule: PairR
     new = filed.where(F.col("batch") == batch_id)
     around = F.explode(F.sequence(F.col("step") - rule.max_gap, F.col("step") + rule.max_gap))
     near = rows_of_steps(filed, new.select("step").distinct().select(around.alias("step")).distinct())
+    names = [column.split()[0] for column in rule.columns.split(", ")]
+    pairs = materialize(rule.find(near).select(*names))
+    # Pairs are few, so the new payments among theirs are picked out before the two meet.
+    paired = pairs.select(F.explode(F.array(rule.first, rule.second)).alias("tx_id"))
+    new = materialize(payments_of(new.select("tx_id"), paired, "tx_id"))
     is_new = lambda side: new.select(F.col("tx_id").alias(side), F.lit(True).alias(f"new_{side}"))
-    pairs = rule.find(near).join(is_new(rule.first), rule.first, "left").join(is_new(rule.second), rule.second, "left")
+    pairs = pairs.join(is_new(rule.first), rule.first, "left").join(is_new(rule.second), rule.second, "left")
     found = pairs.where(F.coalesce(f"new_{rule.first}", f"new_{rule.second}"))
-    names = [column.split()[0] for column in rule.columns.split(", ")]
     found.select(*names).write.mode("overwrite").parquet(batch_folder(base, "alerts", batch_id))
 
 

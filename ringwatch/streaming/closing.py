@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.functions.columns import event_hour_end, money_total, nan_to_null
+from ringwatch.session import materialize
 
 # The folder of what is written when the input ends; every later batch overrides it.
 AT_END = -1
@@ -49,7 +50,11 @@ def file_by_day(rows: DataFrame, path: str) -> None:
 
 
 def rows_of_steps(filed: DataFrame, steps: DataFrame) -> DataFrame:
-    """The filed rows of the given steps, reading only the day folders they fall in."""
+    """The filed rows of the given steps, reading only the day folders they fall in.
+
+    Steps are few; once written, their size shows and the rows need no shuffle to meet them.
+    """
+    steps = materialize(steps.select("step").distinct())
     days = steps.select(_day().alias("day")).distinct()
     return filed.join(days, "day", "left_semi").join(steps, "step", "left_semi")
 

@@ -10,7 +10,8 @@ from ringwatch.operators import cases, chains, communities, cycles, fan
 from ringwatch.plans import measures, reports, scoring
 from ringwatch.plans.star import build_star
 from ringwatch.sources import parquet, tables
-from ringwatch.sources.graph import dedupe_payments, payments_of, scan_transactions
+from ringwatch.sources.graph import dedupe_payments, one_per_tx_id, payments_of, scan_transactions
+from ringwatch.streaming import alerts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -66,12 +67,21 @@ def test_cycle_searches_find_counterparties_dealt_out(spark, monkeypatch):
 
 
 def test_payments_of_few_accounts_are_picked_out_by_broadcast(spark):
-    g = fixture.payments(spark)
+    g, acc = fixture.payments(spark), fixture.accounts(spark)
     seeds = spark.createDataFrame([("B1",), ("R4",)], "account_id string")
     picked = payments_of(g, seeds, "nameDest")
     assert "Exchange hashpartitioning" not in plan(picked)
     assert sorted(r.tx_id for r in picked.collect()) == [1, 16, 24, 25]
     assert "[hash#" in plan(communities.association_accounts(g, seeds))
+    # Payments meet the few ids that are no account, not all accounts.
+    assert "LeftSemi" not in plan(alerts.counted_payments(g, acc))
+
+
+def test_one_payment_per_tx_id(spark):
+    g = fixture.payments(spark)
+    once = one_per_tx_id(g.union(g.where("tx_id < 4").withColumn("amount", F.lit(1.0))))
+    assert "LeftAnti, BuildRight" in plan(once)
+    assert sorted(r.tx_id for r in once.collect()) == sorted(r.tx_id for r in g.collect())
 
 
 def test_few_hits_meet_payments_by_broadcast(spark):
