@@ -84,10 +84,15 @@ def read_pairs(spark: SparkSession, rule: PairRule, base: str) -> DataFrame:
 
 
 def high_risk_batch(batch: DataFrame, batch_id: int, dim_account: DataFrame, base: str, threshold: float = 10.0) -> None:
-    """Write the batch's payments whose sender scores above ``threshold``, unless an earlier batch did."""
+    """Write the batch's payments whose sender scores above ``threshold``, unless an earlier batch did.
+
+    Copies are dropped before scores are looked up, and only the columns of an
+    alert are read, so a busy sender's payments are sorted once and in short rows.
+    """
     spark = batch.sparkSession
     risky = dim_account.where(F.col("risk_score") > threshold).select(F.col("account_id").alias("nameOrig"), "risk_score")
-    found = batch.join(risky, "nameOrig").dropDuplicates(["tx_id"])
+    new = one_per_tx_id(batch.select("tx_id", "step", "nameOrig", "nameDest", "type", "amount"))
+    found = new.join(risky, "nameOrig")
     earlier = read_state(spark, base, "alerts", HIGH_RISK)
     if earlier is not None:
         found = found.join(earlier.where(F.col("batch") != batch_id).select("tx_id"), "tx_id", "left_anti")
